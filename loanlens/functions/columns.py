@@ -72,6 +72,21 @@ def epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts)
 
 
+def as_event_time(ntz: Column) -> Column:
+    """A timestamp_ntz as a TIMESTAMP with the same epoch microseconds.
+
+    Event-time watermarks need TIMESTAMP; converting through epoch
+    microseconds keeps day windows on the wall-clock days of the data,
+    whatever the session time zone.
+    """
+    return F.timestamp_micros(epoch_micros(ntz))
+
+
+def wall_clock(ts: Column) -> Column:
+    """Inverse of :func:`as_event_time`: back to timestamp_ntz."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+
+
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of a timestamp or date, as a date."""
     return F.trunc(F.to_date(ts), "month")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.session import checkpointed
+
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -23,7 +25,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     do not force a re-sort.
     """
     sorted_df = df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = checkpointed(sorted_df)
     part = F.shiftright(F.col("_mono"), _PARTITION_BITS)
     local = F.col("_mono").bitwiseAND(F.lit((1 << _PARTITION_BITS) - 1))
     counts = sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.session import checkpointed
+
 
 def heavy_hitters(df: DataFrame, column: str, support: float, capacity: int = 1000) -> DataFrame:
     """Items holding at least ``support`` of the non-NULL rows, in one pass.
@@ -55,7 +57,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float, capacity: int = 10
     summaries = df.select(F.col(column).cast("long").alias(column)).mapInPandas(
         _misra_gries, "item long, count long, rows long"
     )
-    summaries = summaries.checkpoint(eager=True)
+    summaries = checkpointed(summaries)
     total = summaries.agg(F.sum("rows")).scalar()
     merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("est_rows"))
     slack = F.lit(1.0 / (capacity + 1))

@@ -10,7 +10,7 @@ from loanlens.operators.sketches import approx_distinct
 from loanlens.operators.temporal import DAY_US, followed_within
 from loanlens.operators.versions import latest_per_key
 from loanlens.plans.feeds import raw_feed
-from loanlens.session import has_data_files
+from loanlens.session import checkpointed, has_data_files
 
 APPLICATION_COLUMNS = (
     "SK_ID_PREV",
@@ -175,7 +175,7 @@ def merge_delivery(spark: SparkSession, target_path: str, delivery: DataFrame, b
         merged = latest_per_key(current.unionByName(incoming), "SK_ID_PREV", "LAST_UPDATE_TS")
     else:
         merged = incoming
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged.repartition("merge_bucket"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -14,20 +14,29 @@ class WorkDirUnset(RuntimeError):
 def work_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that must write intermediate tables or models put them under this
-    folder, which every executor can reach; nothing goes to a machine-local
-    temporary folder.
+    Jobs that must write intermediate tables, checkpoints or models put them
+    under this folder, which every executor can reach; nothing goes to a
+    machine-local temporary folder. Only when the session names no
+    checkpoint folder is one set, under the session's warehouse location.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise WorkDirUnset(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        if not found:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+            if not warehouse:
+                raise WorkDirUnset("set spark.checkpoint.dir to a shared folder")
+            found = f"{warehouse.rstrip('/')}/_loanlens_checkpoints"
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir() or found
     return found.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
+    return work_root(spark)
+
+
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared work root."""
     return f"{work_root(spark)}/loanlens-{name}-{uuid.uuid4().hex[:12]}"
@@ -58,3 +67,30 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize to the shared checkpoint folder and cut the lineage.
+
+    Used where a result is read more than once or must not be recomputed
+    (a sort whose partition numbering matters, a table about to be
+    overwritten). Survives executor loss, unlike a local checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # persisted first, so writing the checkpoint files reuses the computed
+    # rows instead of running the plan a second time
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file (overwriting), through Spark's Hadoop file layer."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()

@@ -1,6 +1,6 @@
 """Query runners under test, by query name (runners take (spark, root))."""
 
-from loanlens.plans import applicants, applications, balances, bureau, installments, marts
+from loanlens.plans import applicants, applications, balances, bureau, installments, marts, quality
 
 RUNNERS = {
     "bureau_agg": marts.run_bureau_agg,
@@ -52,3 +52,12 @@ RUNNERS = {
     "income_decile_default_rate": applicants.run_income_decile_default_rate,
     "customer_feature_table": applicants.run_customer_feature_table,
 }
+
+RUNNERS.update(
+    {
+        "column_profile": quality.run_column_profile,
+        "orphan_report": quality.run_orphan_report,
+        "feed_dedup": quality.run_feed_dedup,
+        "required_key_quarantine": quality.run_required_key_quarantine,
+    }
+)
