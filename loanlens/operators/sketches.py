@@ -21,8 +21,12 @@ def heavy_hitters(df: DataFrame, column: str, support: float, capacity: int = 10
     N / (capacity + 1), so reporting items whose estimate reaches
     ``support * N - N / (capacity + 1)`` finds every heavy item, and the
     estimate is within N / (capacity + 1) of the true count.
-    Returns ``item``, ``est_rows`` and ``total_rows``.
+    Returns ``item``, ``est_rows`` and ``total_rows``. ``capacity`` must
+    keep the error below half the support, so that no item holding less
+    than half the support is ever reported.
     """
+    if 1.0 / (capacity + 1) >= support / 2:
+        raise ValueError(f"capacity {capacity} is too small for support {support}")
     def _misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Misra-Gries summary of one partition, fed in Arrow batches.
 
