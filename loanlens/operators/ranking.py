@@ -48,3 +48,49 @@ def with_min_rank(df: DataFrame, value: str, position: str, name: str = "rank")
     """
     firsts = df.groupBy(value).agg(F.min(position).alias(name))
     return df.join(firsts, value, "inner")
+
+
+def ranking_auc(
+    df: DataFrame,
+    score: Column,
+    label: Column,
+    groups: list[str] | None = None,
+    bucket_width: float = 1.0,
+) -> DataFrame:
+    """Per group: labeled rows, positives, and P(positive scores below negative), ties one half.
+
+    Rows with a NULL score or label are left out; ``label`` is 1 for a
+    positive. The count of negatives above each score is a running count
+    over distinct scores, taken in two levels so no task holds a whole
+    group: whole buckets of ``bucket_width`` above (one row per bucket) plus
+    higher scores inside the own bucket. Returns ``labeled``, ``positives``,
+    ``auc`` (NULL when a class is missing).
+    """
+    groups = list(groups or [])
+    rows = df.select(*groups, score.alias("_s"), label.alias("_y")).where(F.col("_s").isNotNull() & F.col("_y").isNotNull())
+    per_score = rows.groupBy(*groups, "_s").agg(
+        F.count(F.when(F.col("_y") == 1, 1)).alias("_p"), F.count(F.when(F.col("_y") != 1, 1)).alias("_n")
+    ).withColumn("_bucket", F.floor(F.col("_s") / F.lit(bucket_width)))
+    per_bucket = per_score.groupBy(*groups, "_bucket").agg(F.sum("_n").alias("_bn"))
+    higher = Window.partitionBy(*groups).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    bucket_above = per_bucket.select(
+        *[F.col(g).alias(f"_g_{g}") for g in groups],
+        F.col("_bucket").alias("_b"),
+        F.coalesce(F.sum("_bn").over(higher), F.lit(0)).alias("_n_higher"),
+    )
+    within = Window.partitionBy(*groups, "_bucket").orderBy(F.desc("_s")).rowsBetween(Window.unboundedPreceding, -1)
+    # NULL is a group of its own, so groups match null-safely
+    same = F.col("_bucket") == F.col("_b")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    pairs = per_score.withColumn("_n_within", F.coalesce(F.sum("_n").over(within), F.lit(0))).join(bucket_above, same, "inner")
+    above = F.col("_n_higher") + F.col("_n_within")
+    totals = pairs.groupBy(*groups).agg(
+        F.sum(F.col("_p") + F.col("_n")).cast("bigint").alias("labeled"),
+        F.sum("_p").cast("bigint").alias("positives"),
+        F.sum("_n").alias("_negatives"),
+        F.sum(F.col("_p") * (above + 0.5 * F.col("_n"))).alias("_wins"),
+    )
+    defined = (F.col("positives") > 0) & (F.col("_negatives") > 0)
+    auc = F.when(defined, F.col("_wins") / (F.col("positives") * F.col("_negatives")))
+    return totals.select(*groups, "labeled", "positives", auc.alias("auc"))

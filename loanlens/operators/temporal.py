@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.session import checkpointed
+
 DAY_US = 86_400 * 1_000_000
 
 
@@ -32,6 +34,9 @@ def trailing_sums(
     running sum inside its own bucket. Probe rows at t - w read C there.
     Bounds are exact to the microsecond.
     """
+    # the points feed four branches whose pruned plans differ, so Spark
+    # cannot reuse one shuffle for them; materialize them once instead
+    points = checkpointed(points.select(key, ts, *weights))
     zero = [F.lit(0).cast("long").alias(w) for w in weights]
     real = points.select(F.col(key), F.col(ts).alias("_t"), *[F.col(w).cast("long").alias(w) for w in weights],
                          F.lit(False).alias("_probe"), F.col(ts).alias("_anchor"))

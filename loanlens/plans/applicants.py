@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import safe_ratio
-from loanlens.operators.ranking import with_position
+from loanlens.operators.ranking import ranking_auc, with_position
 from loanlens.plans.feeds import raw_feed, silver_feed
 from loanlens.plans import marts
 
@@ -77,27 +77,13 @@ def woe_iv_by_category(applicants: DataFrame, features=WOE_FEATURES) -> DataFram
 def score_gini_by_region(applicants: DataFrame) -> DataFrame:
     """Per region: AUC of the credit score at ranking defaulters low, and Gini = 2 AUC - 1.
 
-    Counts per (region, score) feed a running sum of repaid applicants above
-    each score; AUC = sum over scores of defaulters x (repaid above + half
-    repaid equal) / (defaulters x repaid). The window runs over distinct
-    scores of a region, not over applicants.
+    AUC is the probability that a random defaulter scores below a random
+    repaid applicant of the region, equal scores counting one half.
     """
-    labeled = applicants.where(F.col("TARGET").isNotNull() & F.col("CREDIT_SCORE").isNotNull())
-    per_score = labeled.groupBy("REGION_NAME", "CREDIT_SCORE").agg(
-        F.count(F.when(F.col("TARGET") == 1, 1)).alias("_d"), F.count(F.when(F.col("TARGET") == 0, 1)).alias("_g")
+    auc = ranking_auc(applicants, F.col("CREDIT_SCORE"), F.col("TARGET"), ["REGION_NAME"], bucket_width=1.0)
+    return auc.select(
+        "REGION_NAME", "labeled", F.col("positives").alias("defaults"), "auc", (2 * F.col("auc") - 1).alias("gini")
     )
-    above = Window.partitionBy("REGION_NAME").orderBy(F.desc("CREDIT_SCORE")).rowsBetween(Window.unboundedPreceding, -1)
-    pairs = per_score.withColumn("_g_above", F.coalesce(F.sum("_g").over(above), F.lit(0)))
-    region = pairs.groupBy("REGION_NAME").agg(
-        F.sum(F.col("_d") + F.col("_g")).alias("labeled"),
-        F.sum("_d").alias("defaults"),
-        F.sum("_g").alias("_goods"),
-        F.sum(F.col("_d") * (F.col("_g_above") + 0.5 * F.col("_g"))).alias("_wins"),
-    )
-    auc = F.when((F.col("defaults") > 0) & (F.col("_goods") > 0), F.col("_wins") / (F.col("defaults") * F.col("_goods")))
-    return region.select(
-        "REGION_NAME", F.col("labeled").cast("bigint"), F.col("defaults").cast("bigint"), auc.alias("auc")
-    ).withColumn("gini", 2 * F.col("auc") - 1)
 
 
 SCORE_BANDS = tuple(str(300 + 50 * i) for i in range(11)) + ("missing",)

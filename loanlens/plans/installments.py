@@ -92,10 +92,17 @@ def vintage_late_rate(latest_applications: DataFrame, installments: DataFrame, l
 
 def rolling_late_payments(installments: DataFrame, window_days: int = 90) -> DataFrame:
     """Per customer and payment time: distinct payments and late payments in the trailing 90 days."""
-    rows = installments.where(F.col("SK_ID_CURR").isNotNull() & F.col("PAYMENT_TS").isNotNull()).dropDuplicates()
-    points = rows.groupBy(
-        F.col("SK_ID_CURR").cast("bigint").alias("SK_ID_CURR"), epoch_micros(F.col("PAYMENT_TS")).alias("_t")
-    ).agg(
+    # One hash partitioning on (customer, payment instant) serves both the
+    # removal of repeated rows (the keys are functions of the whole row) and
+    # the per-instant count, so the rows shuffle once.
+    keyed = (
+        installments.where(F.col("SK_ID_CURR").isNotNull() & F.col("PAYMENT_TS").isNotNull())
+        .withColumn("_c", F.col("SK_ID_CURR").cast("bigint"))
+        .withColumn("_t", epoch_micros(F.col("PAYMENT_TS")))
+        .repartition("_c", "_t")
+    )
+    rows = keyed.dropDuplicates()
+    points = rows.groupBy(F.col("_c").alias("SK_ID_CURR"), "_t").agg(
         F.count(F.lit(1)).alias("payments_90d"),
         F.count(F.when(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT"), 1)).alias("late_90d"),
     )

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.lineage import add_lineage, run_timestamp
 from loanlens.operators.cleaning import CleanRules, clean
 from loanlens.plans.marts import MARTS, build_marts, inst_late_avg
-from loanlens.session import checkpointed
+from loanlens.session import checkpointed, has_data_files
 from loanlens.sources.catalog import create_external_table
 from loanlens.sources.files import append_parquet, check_append_compatible, read_csv_feed, read_json_config
 
@@ -98,17 +99,26 @@ def silver_refresh(spark: SparkSession, rules_path: str) -> DataFrame:
     """Rebuild every silver table from all of its bronze folder, by the rule file.
 
     Rename, cast, then drop rows missing required columns; overwrite the
-    silver folder. Counts in and out are observed during the single
-    write pass. Returns one row per feed: source, rows_in, rows_out.
+    silver folder. Returns one row per feed: source, rows_in (bronze rows)
+    and rows_out (rows now in silver), counted from the stored files.
     """
-    summary = []
+    parts = []
     for rules in read_rule_file(spark, rules_path):
-        seen_in, seen_out = Observation(f"in_{rules.source_name}"), Observation(f"out_{rules.source_name}")
-        bronze = spark.read.parquet(rules.input_path).observe(seen_in, F.count(F.lit(1)).alias("rows"))
-        cleaned = clean(bronze, rules).observe(seen_out, F.count(F.lit(1)).alias("rows"))
-        cleaned.write.mode("overwrite").parquet(rules.output_path)
-        summary.append((rules.source_name, int(seen_in.get["rows"]), int(seen_out.get["rows"])))
-    return spark.createDataFrame(summary, "source string, rows_in bigint, rows_out bigint")
+        bronze = spark.read.parquet(rules.input_path)
+        clean(bronze, rules).write.mode("overwrite").parquet(rules.output_path)
+        rows_in = spark.read.parquet(rules.input_path).agg(F.count(F.lit(1))).scalar()
+        parts.append(
+            spark.read.parquet(rules.output_path).agg(
+                F.lit(rules.source_name).alias("source"), rows_in.alias("rows_in"), F.count(F.lit(1)).alias("rows_out")
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def _count(spark: SparkSession, path: str) -> int:
+    if not has_data_files(spark, path):
+        return 0
+    return spark.read.parquet(path).count()
 
 
 def gold_build(spark: SparkSession, silver_root: str, gold_root: str, mode: str = "overwrite") -> DataFrame:
@@ -116,7 +126,9 @@ def gold_build(spark: SparkSession, silver_root: str, gold_root: str, mode: str
 
     Customer lateness feeds three marts; it is computed once and
     checkpointed to the shared checkpoint folder, then reused. ``mode`` is
-    ``overwrite`` (default) or ``append``. Returns mart and rows written.
+    ``overwrite`` (default) or ``append``. Returns mart and rows written
+    (the folder's row count after the write, less the count before it when
+    appending).
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
@@ -127,12 +139,11 @@ def gold_build(spark: SparkSession, silver_root: str, gold_root: str, mode: str
     lateness = checkpointed(inst_late_avg(silver("installments_payments")))
     summary = []
     for name, df in build_marts(silver, lateness).items():
-        seen = Observation(f"gold_{name}")
+        target = f"{gold_root.rstrip('/')}/{name}"
+        before = _count(spark, target) if mode == "append" else 0
         columns = [c for c, _ in MARTS[name].columns]
-        df.select(*columns).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(
-            f"{gold_root.rstrip('/')}/{name}"
-        )
-        summary.append((name, int(seen.get["rows"])))
+        df.select(*columns).write.mode(mode).parquet(target)
+        summary.append((name, _count(spark, target) - before))
     return spark.createDataFrame(summary, "mart string, row_count bigint")
 
 
