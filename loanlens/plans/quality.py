@@ -57,7 +57,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 # child table, child column, parent table, parent column
-REFERENCES = (
+FOREIGN_KEYS = (
     ("previous_application", "SK_ID_CURR", "loan_applications", "SK_ID_CURR"),
     ("bureau", "SK_ID_CURR", "loan_applications", "SK_ID_CURR"),
     ("installments_payments", "SK_ID_CURR", "loan_applications", "SK_ID_CURR"),
@@ -108,7 +108,7 @@ def run_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def run_orphan_report(spark: SparkSession, root: str) -> DataFrame:
     parts = []
-    for child, ccol, parent, pcol in REFERENCES:
+    for child, ccol, parent, pcol in FOREIGN_KEYS:
         parts.append(orphan_rows(raw_feed(spark, root, child), ccol, raw_feed(spark, root, parent), pcol, f"{child}.{ccol}"))
     return _union_all(parts)
 

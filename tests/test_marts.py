@@ -24,7 +24,7 @@ RUNNERS = {
 
 @pytest.mark.parametrize("name", sorted(RUNNERS))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_mart_matches_reference(spark, request, name, which):
+def test_mart_matches_reference_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     df = RUNNERS[name](spark, root)
     n = assert_same_rows(df, root, reference_sql(name))
