@@ -77,13 +77,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     overwritten). Survives executor loss, unlike a local checkpoint.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    # persisted first, so writing the checkpoint files reuses the computed
-    # rows instead of running the plan a second time
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
