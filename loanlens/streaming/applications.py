@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.functions.columns import as_event_time, wall_clock
+from loanlens.streaming.runner import run_to_end
 
 
 def run_application_counts(
@@ -17,6 +18,7 @@ def run_application_counts(
     checkpoint_dir: str,
     watermark: str = "200 days",
     files_per_batch: int = 1,
+    shuffle_partitions: int | None = None,
 ):
     """Daily counts per contract type by APPLICATION_TS, appended as days close.
 
@@ -37,16 +39,7 @@ def run_application_counts(
         .agg(F.count(F.lit(1)).alias("applications"))
         .select(wall_clock(F.col("w.start")).alias("day"), "NAME_CONTRACT_TYPE", "applications")
     )
-    query = (
-        daily.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", output_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    return run_to_end(daily, output_dir, checkpoint_dir, shuffle_partitions=shuffle_partitions)
 
 
 def application_counts_result(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:

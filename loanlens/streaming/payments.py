@@ -15,25 +15,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from loanlens.functions.columns import as_event_time, wall_clock
+from loanlens.streaming.runner import run_to_end
 
 
 def _stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def _run(df: DataFrame, output_dir: str, checkpoint_dir: str, mode: str = "append"):
-    query = (
-        df.writeStream.format("parquet")
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", output_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
-
-
 def _lateness_by_day(rows: DataFrame) -> list:
     diff = F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
     return [
@@ -51,6 +39,7 @@ def run_daily_lateness(
     checkpoint_dir: str,
     watermark: str = "31 days",
     files_per_batch: int = 1,
+    shuffle_partitions: int | None = None,
 ):
     """Daily payment lateness by event time (PAYMENT_TS), appended as days close.
 
@@ -70,7 +59,7 @@ def run_daily_lateness(
         .agg(*_lateness_by_day(rows))
         .select(wall_clock(F.col("w.start")).alias("day"), "payments", "late_payments", "avg_days_late")
     )
-    return _run(daily, output_dir, checkpoint_dir)
+    return run_to_end(daily, output_dir, checkpoint_dir, shuffle_partitions=shuffle_partitions)
 
 
 def daily_lateness_result(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
@@ -100,6 +89,7 @@ def run_payment_dedup(
     checkpoint_dir: str,
     watermark: str = "1 day",
     files_per_batch: int = 1,
+    shuffle_partitions: int | None = None,
 ):
     """Drop re-delivered payment records (rows equal in every column) before bronze.
 
@@ -114,7 +104,7 @@ def run_payment_dedup(
         .dropDuplicates(columns + ["_event"])
         .select(*columns)
     )
-    return _run(unique, output_dir, checkpoint_dir)
+    return run_to_end(unique, output_dir, checkpoint_dir, shuffle_partitions=shuffle_partitions)
 
 
 def run_late_alerts(
@@ -126,6 +116,7 @@ def run_late_alerts(
     late_days: int = 30,
     nth: int = 3,
     files_per_batch: int = 1,
+    shuffle_partitions: int | None = None,
 ):
     """One alert per customer when their third payment 30+ days late arrives.
 
@@ -157,4 +148,4 @@ def run_late_alerts(
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return _run(alerts, output_dir, checkpoint_dir)
+    return run_to_end(alerts, output_dir, checkpoint_dir, shuffle_partitions=shuffle_partitions)

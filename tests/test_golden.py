@@ -119,3 +119,23 @@ def test_bronze_append_doubles_and_silver_rerun_is_stable(spark, landed):
     first = pipeline.silver_refresh(spark, f"{root}/silver_rules.json").collect()
     second = pipeline.silver_refresh(spark, f"{root}/silver_rules.json").collect()
     assert first == second
+
+
+def test_gold_rebuild_in_overwrite_mode_is_stable(spark, landed, tmp_path):
+    root, _ = landed
+    target = str(tmp_path / "gold")
+
+    def snapshot():
+        pipeline.gold_build(spark, f"{root}/silver", target).collect()
+        return {m: sorted((tuple(r) for r in spark.read.parquet(f"{target}/{m}").collect()), key=_key) for m in EXPECTED}
+
+    assert snapshot() == snapshot()
+
+
+def test_gold_append_mode_reports_rows_written(spark, landed, tmp_path):
+    root, _ = landed
+    target = str(tmp_path / "gold")
+    once = {r.mart: r.row_count for r in pipeline.gold_build(spark, f"{root}/silver", target, "append").collect()}
+    twice = {r.mart: r.row_count for r in pipeline.gold_build(spark, f"{root}/silver", target, "append").collect()}
+    assert once == twice
+    assert spark.read.parquet(f"{target}/bureau_agg").count() == 2 * once["bureau_agg"]
