@@ -113,6 +113,28 @@ def dpd_summary(pos: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+def collections_queue(pos: DataFrame, cards: DataFrame, installments: DataFrame, min_dpd: int = 30) -> DataFrame:
+    """Customers with a loan now more than 30 days past due, for collections work lists.
+
+    A loan is in arrears when its latest monthly snapshot (POS loans and
+    cards alike) has SK_DPD above ``min_dpd``. Per such customer:
+    loans_in_arrears, worst_dpd, and last_payment_ts (their latest
+    instalment payment, NULL if none). Everything is aggregated per loan or
+    customer before the join, so a customer with many loans or payments is
+    one row on each side.
+    """
+    latest = pos_latest_snapshot(pos).select("SK_ID_CURR", "SK_DPD").unionByName(
+        latest_per_key(cards, LOAN, MONTH).select("SK_ID_CURR", "SK_DPD")
+    )
+    arrears = latest.where(F.col("SK_DPD") > min_dpd).groupBy(F.col("SK_ID_CURR").cast("bigint").alias("SK_ID_CURR")).agg(
+        F.count(F.lit(1)).alias("loans_in_arrears"), F.max("SK_DPD").cast("int").alias("worst_dpd")
+    )
+    last_paid = installments.where(F.col("SK_ID_CURR").isNotNull()).groupBy(
+        F.col("SK_ID_CURR").cast("bigint").alias("SK_ID_CURR")
+    ).agg(F.max("PAYMENT_TS").alias("last_payment_ts"))
+    return arrears.join(last_paid, "SK_ID_CURR", "left")
+
+
 # --- runners over a folder of feed tables -------------------------------------
 
 
@@ -142,3 +164,11 @@ def run_cc_balance_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def run_dpd_summary(spark: SparkSession, root: str) -> DataFrame:
     return dpd_summary(raw_feed(spark, root, "pos_cash_balance"), raw_feed(spark, root, "credit_card_balance"))
+
+
+def run_collections_queue(spark: SparkSession, root: str) -> DataFrame:
+    return collections_queue(
+        raw_feed(spark, root, "pos_cash_balance"),
+        raw_feed(spark, root, "credit_card_balance"),
+        raw_feed(spark, root, "installments_payments"),
+    )

@@ -43,6 +43,7 @@ RUNNERS = {
     "credit_limit_changes": balances.run_credit_limit_changes,
     "cc_balance_trend": balances.run_cc_balance_trend,
     "dpd_summary": balances.run_dpd_summary,
+    "collections_queue": balances.run_collections_queue,
     "applicant_ratios": applicants.run_applicant_ratios,
     "score_by_region": applicants.run_score_by_region,
     "default_rate_by_income": applicants.run_default_rate_by_income,
