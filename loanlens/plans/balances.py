@@ -16,10 +16,12 @@ def monthly_rows(snapshots: DataFrame) -> DataFrame:
     """One row per (loan, month), hash-partitioned by loan.
 
     Rows equal in loan and month are identical, so any survivor will do.
-    Later per-loan windows and aggregates reuse the loan partitioning; a
-    loan's history is bounded by its months, so no task is hot.
+    Repeats are collapsed first with map-side combining, so a large group
+    of copies never lands in one task; the distinct months are then
+    partitioned by loan, and later per-loan windows and aggregates reuse
+    that partitioning (a loan's history is bounded by its months).
     """
-    return snapshots.repartition(LOAN).dropDuplicates([LOAN, MONTH])
+    return snapshots.dropDuplicates([LOAN, MONTH]).repartition(LOAN)
 
 
 def pos_history_gaps(pos: DataFrame) -> DataFrame:

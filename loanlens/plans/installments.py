@@ -23,11 +23,12 @@ def _days_late():
 def installment_shortfall(installments: DataFrame) -> DataFrame:
     """Per loan: instalments, those paid short of the amount due, and the total shortfall.
 
-    Rows are hash-partitioned by loan once; removing re-delivered rows and
-    both aggregation levels then reuse that partitioning (one shuffle).
-    A loan's rows are bounded by its instalment count, so no task is hot.
+    Re-delivered rows are removed first, with copies combined map-side, so
+    even a huge group of copies never reaches one task. The distinct rows
+    are then hash-partitioned by loan once and both aggregation levels
+    reuse that partitioning; a loan's rows are bounded by its instalments.
     """
-    rows = installments.repartition(LOAN).dropDuplicates()
+    rows = installments.dropDuplicates().repartition(LOAN)
     per_instalment = rows.groupBy(LOAN, "NUM_INSTALMENT_NUMBER").agg(
         F.max("AMT_INSTALMENT").alias("_due"),
         F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("_paid"),
@@ -58,10 +59,9 @@ def late_payment_streak(installments: DataFrame) -> DataFrame:
     Gaps and islands: among late instalment numbers of a loan, number minus
     its order is constant along a run of consecutive numbers.
     """
-    per_instalment = (
-        installments.repartition(LOAN)
-        .groupBy(LOAN, "NUM_INSTALMENT_NUMBER")
-        .agg(F.max(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT")).alias("_late"))
+    # combined map-side per instalment first, so repeated rows never pile up in one task
+    per_instalment = installments.groupBy(LOAN, "NUM_INSTALMENT_NUMBER").agg(
+        F.max(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT")).alias("_late")
     )
     counts = per_instalment.groupBy(LOAN).agg(F.count(F.lit(1)).alias("instalments"))
     order = Window.partitionBy(LOAN).orderBy("NUM_INSTALMENT_NUMBER")
@@ -92,16 +92,14 @@ def vintage_late_rate(latest_applications: DataFrame, installments: DataFrame, l
 
 def rolling_late_payments(installments: DataFrame, window_days: int = 90) -> DataFrame:
     """Per customer and payment time: distinct payments and late payments in the trailing 90 days."""
-    # One hash partitioning on (customer, payment instant) serves both the
-    # removal of repeated rows (the keys are functions of the whole row) and
-    # the per-instant count, so the rows shuffle once.
-    keyed = (
+    # repeated rows are removed with map-side combining, so a large group of
+    # copies costs one row per task before the shuffle
+    rows = (
         installments.where(F.col("SK_ID_CURR").isNotNull() & F.col("PAYMENT_TS").isNotNull())
+        .dropDuplicates()
         .withColumn("_c", F.col("SK_ID_CURR").cast("bigint"))
         .withColumn("_t", epoch_micros(F.col("PAYMENT_TS")))
-        .repartition("_c", "_t")
     )
-    rows = keyed.dropDuplicates()
     points = rows.groupBy(F.col("_c").alias("SK_ID_CURR"), "_t").agg(
         F.count(F.lit(1)).alias("payments_90d"),
         F.count(F.when(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT"), 1)).alias("late_90d"),
