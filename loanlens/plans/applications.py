@@ -175,7 +175,9 @@ def merge_delivery(spark: SparkSession, target_path: str, delivery: DataFrame, b
         merged = latest_per_key(current.unionByName(incoming), "SK_ID_PREV", "LAST_UPDATE_TS")
     else:
         merged = incoming
-    merged = checkpointed(merged.repartition("merge_bucket"))
+    # rebalance groups rows by bucket for few files per bucket, while adaptive
+    # execution may split a bucket that holds far more rows than the others
+    merged = checkpointed(merged.hint("rebalance", "merge_bucket"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -24,11 +24,10 @@ def installment_shortfall(installments: DataFrame) -> DataFrame:
     """Per loan: instalments, those paid short of the amount due, and the total shortfall.
 
     Re-delivered rows are removed first, with copies combined map-side, so
-    even a huge group of copies never reaches one task. The distinct rows
-    are then hash-partitioned by loan once and both aggregation levels
-    reuse that partitioning; a loan's rows are bounded by its instalments.
+    even a huge group of copies never reaches one task; both aggregation
+    levels combine map-side too, so no loan or instalment is hot either.
     """
-    rows = installments.dropDuplicates().repartition(LOAN)
+    rows = installments.dropDuplicates()
     per_instalment = rows.groupBy(LOAN, "NUM_INSTALMENT_NUMBER").agg(
         F.max("AMT_INSTALMENT").alias("_due"),
         F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("_paid"),

@@ -66,7 +66,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
         )
     else:
         merged = totals
-    merged = checkpointed(merged.select(*STATE_COLUMNS).repartition("state_bucket"))
+    # rebalance groups rows by bucket for few files per bucket, while adaptive
+    # execution may split a bucket that holds far more rows than the others
+    merged = checkpointed(merged.select(*STATE_COLUMNS).hint("rebalance", "state_bucket"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
