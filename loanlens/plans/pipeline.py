@@ -19,7 +19,7 @@ from loanlens.functions.lineage import add_lineage, run_timestamp
 from loanlens.operators.cleaning import CleanRules, clean
 from loanlens.plans.marts import MARTS, build_marts, inst_late_avg
 from loanlens.session import checkpointed, has_data_files
-from loanlens.sources.catalog import create_external_table
+from loanlens.sources.catalog import create_external_table, create_external_view
 from loanlens.sources.files import append_parquet, check_append_compatible, read_csv_feed, read_json_config
 
 
@@ -147,16 +147,24 @@ def gold_build(spark: SparkSession, silver_root: str, gold_root: str, mode: str
     return spark.createDataFrame(summary, "mart string, row_count bigint")
 
 
-def publish_marts(spark: SparkSession, gold_root: str, database: str | None = None) -> DataFrame:
+def publish_marts(
+    spark: SparkSession, gold_root: str, database: str | None = None, as_views: bool = False
+) -> DataFrame:
     """Create or replace one external table per mart over its gold folder.
 
     Each table declares the mart's columns and types; a declared column the
-    files lack is an error. No data is copied or deleted. Returns
-    table_name, column_count and row_count (rows the table returns).
+    files lack is an error. No data is copied or deleted. With
+    ``as_views`` the names are session-scoped temporary views instead of
+    catalog tables. Returns table_name, column_count and row_count (rows the
+    table returns).
     """
     parts = []
     for name, spec in MARTS.items():
-        qname = create_external_table(spark, spec.table, spec.columns, f"{gold_root.rstrip('/')}/{name}", database)
+        folder = f"{gold_root.rstrip('/')}/{name}"
+        if as_views:
+            qname = create_external_view(spark, spec.table, spec.columns, folder)
+        else:
+            qname = create_external_table(spark, spec.table, spec.columns, folder, database)
         parts.append(
             spark.table(qname).agg(
                 F.lit(spec.table).alias("table_name"),

@@ -63,6 +63,19 @@ def create_external_table(
     return qname
 
 
+def create_external_view(spark: SparkSession, name: str, columns: Sequence[tuple[str, str]], path: str) -> str:
+    """Bind a session-scoped view name and declared schema to a Parquet folder.
+
+    ``CREATE OR REPLACE`` is a single statement, so a reader never sees the
+    name missing; nothing is written to a catalog and no data is copied.
+    """
+    declared_columns_present(spark, path, columns)
+    ddl = ", ".join(f"`{c}` {t}" for c, t in columns)
+    escaped = path.replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` ({ddl}) USING parquet OPTIONS (path '{escaped}')")
+    return name
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A catalog table's declared name, columns (in order) and write mode."""

@@ -139,3 +139,12 @@ def test_gold_append_mode_reports_rows_written(spark, landed, tmp_path):
     twice = {r.mart: r.row_count for r in pipeline.gold_build(spark, f"{root}/silver", target, "append").collect()}
     assert once == twice
     assert spark.read.parquet(f"{target}/bureau_agg").count() == 2 * once["bureau_agg"]
+
+
+def test_marts_published_as_views(spark, landed, tmp_path):
+    root, _ = landed
+    target = str(tmp_path / "gold")
+    pipeline.gold_build(spark, f"{root}/silver", target).collect()
+    summary = {r.table_name: r.row_count for r in pipeline.publish_marts(spark, target, as_views=True).collect()}
+    assert summary["prev_stats_ext"] == spark.read.parquet(f"{target}/prev_app_stats").count()
+    assert len(summary) == 9

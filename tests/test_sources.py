@@ -84,3 +84,12 @@ def test_external_table_rejects_missing_declared_column(spark, scratch_dir):
     name = catalog.create_external_table(spark, "ext_ok", [("k", "bigint")], f"{scratch_dir}/p")
     catalog.create_external_table(spark, "ext_ok", [("k", "bigint")], f"{scratch_dir}/p")
     assert spark.table(name).count() == 1
+
+
+def test_external_view_declares_schema(spark, scratch_dir):
+    spark.createDataFrame([(1, 2.0)], "k bigint, v double").write.parquet(f"{scratch_dir}/p")
+    name = catalog.create_external_view(spark, "ext_view", [("k", "bigint"), ("v", "double")], f"{scratch_dir}/p")
+    catalog.create_external_view(spark, "ext_view", [("k", "bigint"), ("v", "double")], f"{scratch_dir}/p")
+    assert [tuple(r) for r in spark.table(name).collect()] == [(1, 2.0)]
+    with pytest.raises(ValueError):
+        catalog.create_external_view(spark, "ext_view_bad", [("k", "bigint"), ("w", "double")], f"{scratch_dir}/p")
