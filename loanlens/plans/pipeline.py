@@ -137,14 +137,19 @@ def gold_build(spark: SparkSession, silver_root: str, gold_root: str, mode: str
         return spark.read.parquet(f"{silver_root.rstrip('/')}/{name}")
 
     lateness = checkpointed(inst_late_avg(silver("installments_payments")))
-    summary = []
+    parts = []
     for name, df in build_marts(silver, lateness).items():
         target = f"{gold_root.rstrip('/')}/{name}"
         before = _count(spark, target) if mode == "append" else 0
         columns = [c for c, _ in MARTS[name].columns]
         df.select(*columns).write.mode(mode).parquet(target)
-        summary.append((name, _count(spark, target) - before))
-    return spark.createDataFrame(summary, "mart string, row_count bigint")
+        # counted from the written files (Parquet footers), all marts in one job
+        parts.append(
+            spark.read.parquet(target).agg(
+                F.lit(name).alias("mart"), (F.count(F.lit(1)) - F.lit(before)).cast("bigint").alias("row_count")
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def publish_marts(
