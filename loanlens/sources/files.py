@@ -64,16 +64,28 @@ def check_append_compatible(spark: SparkSession, df: DataFrame, path: str) -> No
         )
 
 
-def append_parquet(spark: SparkSession, df: DataFrame, path: str, check: bool = True) -> None:
-    """Append rows as new Parquet files; writing twice doubles the rows."""
+def append_parquet(
+    spark: SparkSession, df: DataFrame, path: str, check: bool = True, partition_by: list[str] | None = None
+) -> None:
+    """Append rows as new Parquet files; writing twice doubles the rows.
+
+    ``partition_by`` lays the folder out by those columns, so readers that
+    filter on them skip whole partitions.
+    """
     if check:
         check_append_compatible(spark, df, path)
-    df.write.mode("append").parquet(path)
-
-
-def overwrite_parquet(df: DataFrame, path: str) -> None:
-    """Replace the whole folder with these rows."""
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the whole folder with these rows (optionally laid out by ``partition_by``)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 CORRUPT = "_corrupt_record"

@@ -93,3 +93,15 @@ def test_external_view_declares_schema(spark, scratch_dir):
     assert [tuple(r) for r in spark.table(name).collect()] == [(1, 2.0)]
     with pytest.raises(ValueError):
         catalog.create_external_view(spark, "ext_view_bad", [("k", "bigint"), ("w", "double")], f"{scratch_dir}/p")
+
+
+def test_partitioned_sinks_prune(spark, scratch_dir):
+    from loanlens.sources.files import append_parquet, overwrite_parquet
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "k long, p string")
+    append_parquet(spark, df, f"{scratch_dir}/app", partition_by=["p"])
+    overwrite_parquet(df, f"{scratch_dir}/ow", partition_by=["p"])
+    for path in (f"{scratch_dir}/app", f"{scratch_dir}/ow"):
+        filtered = spark.read.parquet(path).where("p = 'a'")
+        assert filtered.count() == 2
+        assert "PartitionFilters: [isnotnull(p" in filtered._jdf.queryExecution().executedPlan().toString()
