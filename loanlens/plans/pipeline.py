@@ -8,6 +8,7 @@ from what it wrote.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any, Mapping
@@ -95,23 +96,24 @@ def bronze_ingest(spark: SparkSession, manifest_path: str, schemas: Mapping[str,
     return out
 
 
-def silver_refresh(spark: SparkSession, rules_path: str) -> DataFrame:
+def silver_refresh(spark: SparkSession, rules_path: str, parallelism: int = 4) -> DataFrame:
     """Rebuild every silver table from all of its bronze folder, by the rule file.
 
     Rename, cast, then drop rows missing required columns; overwrite the
-    silver folder. Returns one row per feed: source, rows_in (bronze rows)
-    and rows_out (rows now in silver), counted from the stored files.
+    silver folder. Feeds are independent, so up to ``parallelism`` of them
+    are rebuilt at once. Returns one row per feed: source, rows_in (bronze
+    rows) and rows_out (rows now in silver), counted from the stored files.
     """
-    parts = []
-    for rules in read_rule_file(spark, rules_path):
-        bronze = spark.read.parquet(rules.input_path)
-        clean(bronze, rules).write.mode("overwrite").parquet(rules.output_path)
+
+    def rebuild(rules: CleanRules) -> DataFrame:
+        clean(spark.read.parquet(rules.input_path), rules).write.mode("overwrite").parquet(rules.output_path)
         rows_in = spark.read.parquet(rules.input_path).agg(F.count(F.lit(1))).scalar()
-        parts.append(
-            spark.read.parquet(rules.output_path).agg(
-                F.lit(rules.source_name).alias("source"), rows_in.alias("rows_in"), F.count(F.lit(1)).alias("rows_out")
-            )
+        return spark.read.parquet(rules.output_path).agg(
+            F.lit(rules.source_name).alias("source"), rows_in.alias("rows_in"), F.count(F.lit(1)).alias("rows_out")
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(rebuild, read_rule_file(spark, rules_path)))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -121,14 +123,18 @@ def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def gold_build(spark: SparkSession, silver_root: str, gold_root: str, mode: str = "overwrite") -> DataFrame:
+def gold_build(
+    spark: SparkSession, silver_root: str, gold_root: str, mode: str = "overwrite", parallelism: int = 4
+) -> DataFrame:
     """Write the nine marts from silver folders ``<silver_root>/<feed>`` to ``<gold_root>/<mart>``.
 
     Customer lateness feeds three marts; it is computed once and
-    checkpointed to the shared checkpoint folder, then reused. ``mode`` is
-    ``overwrite`` (default) or ``append``. Returns mart and rows written
-    (the folder's row count after the write, less the count before it when
-    appending).
+    checkpointed to the shared checkpoint folder, then reused. The marts
+    are independent, so up to ``parallelism`` of their write jobs run at
+    once (Spark schedules jobs from several threads side by side); a
+    failing mart fails the build. ``mode`` is ``overwrite`` (default) or
+    ``append``. Returns mart and rows written (the folder's row count after
+    the write, less the count before it when appending).
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
@@ -137,18 +143,20 @@ def gold_build(spark: SparkSession, silver_root: str, gold_root: str, mode: str
         return spark.read.parquet(f"{silver_root.rstrip('/')}/{name}")
 
     lateness = checkpointed(inst_late_avg(silver("installments_payments")))
-    parts = []
-    for name, df in build_marts(silver, lateness).items():
+    marts = build_marts(silver, lateness)
+
+    def write(name: str) -> DataFrame:
         target = f"{gold_root.rstrip('/')}/{name}"
         before = _count(spark, target) if mode == "append" else 0
         columns = [c for c, _ in MARTS[name].columns]
-        df.select(*columns).write.mode(mode).parquet(target)
-        # counted from the written files (Parquet footers), all marts in one job
-        parts.append(
-            spark.read.parquet(target).agg(
-                F.lit(name).alias("mart"), (F.count(F.lit(1)) - F.lit(before)).cast("bigint").alias("row_count")
-            )
+        marts[name].select(*columns).write.mode(mode).parquet(target)
+        # counted from the written files (Parquet footers)
+        return spark.read.parquet(target).agg(
+            F.lit(name).alias("mart"), (F.count(F.lit(1)) - F.lit(before)).cast("bigint").alias("row_count")
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(write, marts))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
