@@ -3,19 +3,21 @@
 from loanlens.functions.columns import (
     INTEGER_TEXT,
     PLAIN_DECIMAL,
-    decimal_text_to_double,
+    as_event_time,
     epoch_micros,
     lenient_cast,
     month_start,
     safe_ratio,
+    wall_clock,
 )
 
 __all__ = [
     "INTEGER_TEXT",
     "PLAIN_DECIMAL",
-    "decimal_text_to_double",
+    "as_event_time",
     "epoch_micros",
     "lenient_cast",
     "month_start",
     "safe_ratio",
+    "wall_clock",
 ]

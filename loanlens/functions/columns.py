@@ -39,11 +39,6 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def decimal_text_to_double(text: Column) -> Column:
-    """Convert text that is a plain decimal number to double, else NULL."""
-    return F.nullif(F.regexp_extract(text, PLAIN_DECIMAL, 1), F.lit("")).try_cast("double")
-
-
 def lenient_cast(column: Column, source: DataType, target: DataType) -> Column:
     """Cast that never raises.
 

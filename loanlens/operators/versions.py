@@ -1,4 +1,4 @@
-"""Record versions and repeats: latest row per key, one row per key and month."""
+"""Record versions: the latest row per key."""
 
 from __future__ import annotations
 
@@ -18,8 +18,3 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str | Column) -
     order = F.col(version).desc() if isinstance(version, str) else version.desc()
     w = Window.partitionBy(*keys).orderBy(order)
     return df.withColumn("_version_rank", F.row_number().over(w)).where(F.col("_version_rank") == 1).drop("_version_rank")
-
-
-def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Collapse rows that repeat a key whose rows are known to be identical."""
-    return df.dropDuplicates(keys)
