@@ -51,6 +51,6 @@ def application_counts_result(spark: SparkSession, source_dir: str, output_dir:
         F.col("APPLICATION_TS")
         >= F.coalesce(F.timestamp_add("DAY", F.lit(1), last_closed), F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'"))
     )
-    day = F.date_trunc("day", F.col("APPLICATION_TS")).cast("timestamp_ntz")
+    day = F.to_date(F.col("APPLICATION_TS")).cast("timestamp_ntz")
     still_open = tail.groupBy(day.alias("day"), "NAME_CONTRACT_TYPE").agg(F.count(F.lit(1)).alias("applications"))
     return closed.select("day", "NAME_CONTRACT_TYPE", "applications").unionByName(still_open)

@@ -22,7 +22,7 @@ def _stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def _lateness_by_day(rows: DataFrame) -> list:
+def _lateness_by_day() -> list:
     diff = F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
     return [
         F.count(F.lit(1)).alias("payments"),
@@ -56,7 +56,7 @@ def run_daily_lateness(
     daily = (
         rows.withWatermark("_event", watermark)
         .groupBy(F.window("_event", "1 day").alias("w"))
-        .agg(*_lateness_by_day(rows))
+        .agg(*_lateness_by_day())
         .select(wall_clock(F.col("w.start")).alias("day"), "payments", "late_payments", "avg_days_late")
     )
     return run_to_end(daily, output_dir, checkpoint_dir, shuffle_partitions=shuffle_partitions)
@@ -76,8 +76,8 @@ def daily_lateness_result(spark: SparkSession, source_dir: str, output_dir: str)
     tail = tail.where(
         F.col("PAYMENT_TS") >= F.coalesce(F.timestamp_add("DAY", F.lit(1), last_closed), F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'"))
     )
-    day = F.date_trunc("day", F.col("PAYMENT_TS")).cast("timestamp_ntz")
-    still_open = tail.groupBy(day.alias("day")).agg(*_lateness_by_day(tail))
+    day = F.to_date(F.col("PAYMENT_TS")).cast("timestamp_ntz")
+    still_open = tail.groupBy(day.alias("day")).agg(*_lateness_by_day())
     return closed.select("day", "payments", "late_payments", "avg_days_late").unionByName(still_open)
 
 

@@ -23,3 +23,14 @@ def test_every_reference_has_a_runner():
 def test_query_matches_reference(spark, request, name, which):
     root = request.getfixturevalue(which)
     assert_same_rows(RUNNERS[name](spark, root), root, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["monthly_trend", "late_arrival_report", "rolling_late_payments", "refused_reapplication",
+                                  "near_duplicate_applications", "vintage_late_rate", "population_stability"])
+def test_timestamps_do_not_depend_on_session_time_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(RUNNERS[name](spark, sf001), sf001, reference_sql(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
