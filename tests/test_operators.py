@@ -102,3 +102,23 @@ def test_approx_distinct_exact_when_small(spark):
 def test_latest_per_key_keeps_greatest_version(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (2, 1, "x"), (2, 1, "x")], "k long, v long, s string")
     assert sorted(tuple(r) for r in latest_per_key(df, "k", "v").collect()) == [(1, 3, "c"), (2, 1, "x")]
+
+
+def test_ranking_auc_matches_pairwise_count(spark):
+    from loanlens.operators.ranking import ranking_auc
+
+    rng = random.Random(6)
+    rows = [
+        (rng.choice(["a", "b", None]), rng.choice([None, 300.0, 512.25, 512.75, 850.0, round(rng.uniform(300, 850), 2)]),
+         rng.choice([0, 0, 0, 1, None]))
+        for _ in range(600)
+    ]
+    df = spark.createDataFrame(rows, "g string, s double, y int")
+    got = {r.g: (r.labeled, r.positives, r.auc) for r in ranking_auc(df, F.col("s"), F.col("y"), ["g"]).collect()}
+    for group in ["a", "b", None]:
+        labeled = [(s, y) for g, s, y in rows if g == group and s is not None and y is not None]
+        pos = [s for s, y in labeled if y == 1]
+        neg = [s for s, y in labeled if y == 0]
+        wins = sum(1.0 if p < n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+        assert got[group][:2] == (len(labeled), len(pos))
+        assert abs(got[group][2] - wins / (len(pos) * len(neg))) < 1e-12
