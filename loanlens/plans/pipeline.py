@@ -22,6 +22,7 @@ from loanlens.plans.marts import MARTS, build_marts, inst_late_avg
 from loanlens.session import checkpointed, has_data_files
 from loanlens.sources.catalog import create_external_table, create_external_view
 from loanlens.sources.files import append_parquet, check_append_compatible, read_csv_feed, read_json_config
+from loanlens.streaming.ingest import ingest_new_files
 
 
 @dataclass(frozen=True)
@@ -191,6 +192,26 @@ def publish_marts(
     return out
 
 
+def bronze_ingest_new_files(
+    spark: SparkSession, manifest_path: str, checkpoint_root: str, schemas: Mapping[str, Any] | None = None
+) -> None:
+    """Repeat-safe landing of every manifest feed: only files not loaded before.
+
+    Each feed runs the file-stream ingest with its own checkpoint under
+    ``checkpoint_root``. A feed without a declared schema gets the one
+    Spark infers from its landing files (CSV streams need a schema up
+    front). Its bronze folder is owned by the stream.
+    """
+    for spec in read_manifest(spark, manifest_path):
+        schema = (schemas or {}).get(spec.source_name)
+        if schema is None:
+            schema = read_csv_feed(spark, spec.input_path).schema
+        ingest_new_files(
+            spark, spec.input_path, schema, spec.source_name, spec.output_path,
+            f"{checkpoint_root.rstrip('/')}/{spec.source_name}",
+        )
+
+
 def end_to_end_refresh(
     spark: SparkSession,
     manifest_path: str,
@@ -198,14 +219,23 @@ def end_to_end_refresh(
     gold_root: str,
     database: str | None = None,
     gold_mode: str = "overwrite",
+    repeat_safe: bool = False,
+    checkpoint_root: str | None = None,
 ) -> DataFrame:
     """Landing CSV to published marts in one session: bronze, silver, gold, publish.
 
-    Stops at the first failing stage. Bronze appends: running this twice
-    on the same landing files doubles bronze and therefore every sum and
-    count downstream; use the repeat-safe ingest for periodic loads.
+    Stops at the first failing stage. By default bronze appends: running
+    this twice on the same landing files doubles bronze and therefore
+    every sum and count downstream. With ``repeat_safe`` bronze is landed
+    by the file-stream ingest (checkpoints under ``checkpoint_root``), so a
+    rerun loads only new files and leaves the marts as they were.
     """
-    bronze_ingest(spark, manifest_path).collect()
+    if repeat_safe:
+        if not checkpoint_root:
+            raise ValueError("repeat_safe needs a checkpoint_root that outlives the run")
+        bronze_ingest_new_files(spark, manifest_path, checkpoint_root)
+    else:
+        bronze_ingest(spark, manifest_path).collect()
     silver_refresh(spark, rules_path).collect()
     rules = read_rule_file(spark, rules_path)
     silver_roots = {r.output_path.rstrip("/").rsplit("/", 1)[0] for r in rules}

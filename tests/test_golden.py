@@ -148,3 +148,27 @@ def test_marts_published_as_views(spark, landed, tmp_path):
     summary = {r.table_name: r.row_count for r in pipeline.publish_marts(spark, target, as_views=True).collect()}
     assert summary["prev_stats_ext"] == spark.read.parquet(f"{target}/prev_app_stats").count()
     assert len(summary) == 9
+
+
+def test_repeat_safe_refresh_reruns_without_doubling(spark, tmp_path):
+    root = str(tmp_path)
+    manifest = []
+    for name, text in FEEDS.items():
+        os.makedirs(f"{root}/landing/{name}", exist_ok=True)
+        with open(f"{root}/landing/{name}/{name}.csv", "w") as fh:
+            fh.write(text)
+        manifest.append({"source_name": name, "input_path": f"{root}/landing/{name}", "output_path": f"{root}/bronze/{name}"})
+    with open(f"{root}/source_list.json", "w") as fh:
+        json.dump(manifest, fh)
+    with open(f"{root}/silver_rules.json", "w") as fh:
+        fh.write(rule_file_text(f"{root}/bronze", f"{root}/silver"))
+
+    def refresh():
+        pipeline.end_to_end_refresh(spark, f"{root}/source_list.json", f"{root}/silver_rules.json", f"{root}/gold",
+                                    repeat_safe=True, checkpoint_root=f"{root}/checkpoints").collect()
+        return {m: sorted((tuple(r) for r in spark.read.parquet(f"{root}/gold/{m}").collect()), key=_key) for m in EXPECTED}
+
+    first = refresh()
+    assert first == {m: sorted(EXPECTED[m], key=_key) for m in EXPECTED}
+    assert refresh() == first
+    assert spark.read.parquet(f"{root}/bronze/bureau").count() == 6
