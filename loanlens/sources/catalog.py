@@ -14,8 +14,9 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _qualified(name: str, database: str | None) -> str:
-    return f"{database}.{name}" if database else name
+def _qualified(spark: SparkSession, name: str, database: str | None) -> str:
+    """Database-qualified name, so a temporary view of the same name never shadows the table."""
+    return f"{database or spark.catalog.currentDatabase()}.{name}"
 
 
 def _table_type(spark: SparkSession, qname: str) -> str | None:
@@ -51,7 +52,7 @@ def create_external_table(
     refused, because dropping it would delete data.
     """
     declared_columns_present(spark, path, columns)
-    qname = _qualified(name, database)
+    qname = _qualified(spark, name, database)
     kind = _table_type(spark, qname)
     if kind is not None and kind.upper() != "EXTERNAL":
         raise ValueError(f"{qname} exists as a {kind} table; refusing to drop it")
@@ -117,6 +118,6 @@ def load_table(spark: SparkSession, df: DataFrame, spec: TableSpec, mode: str |
     ``append`` adds rows. Returns the table.
     """
     chosen = (mode or spec.mode).lower()
-    qname = _qualified(spec.table, spec.database)
+    qname = _qualified(spark, spec.table, spec.database)
     conform(df, spec.columns).write.mode(_SAVE_MODES[chosen]).saveAsTable(qname)
     return spark.table(qname)
