@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.llm import exact_dedup, token_files
+from loanlens.llm import decontamination, exact_dedup, quality, token_files, toxicity, url_filter
 from loanlens.session import read_table
 
 
@@ -19,3 +19,32 @@ def run_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents as token-id files in the shared work area, indexed from the files themselves."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.token_file_index(read_table(spark, sf_dir, "documents"), tokenizer)
+
+
+def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity.toxicity_scores(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def run_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality.quality_scores(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def run_url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every crawled page by its URL."""
+    return url_filter.judged_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def run_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents repeat passages of benchmark items."""
+    return decontamination.benchmark_hits(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -94,8 +94,11 @@ class Words:
     rows: np.ndarray
 
 
-def words(body: np.ndarray, rows: np.ndarray, alphabet: Alphabet) -> Words:
-    """Split rows into words and fingerprint each; words never cross rows."""
+def words(body: np.ndarray, rows: np.ndarray, alphabet: Alphabet, stem: int = 0) -> Words:
+    """Split rows into words and fingerprint each; words never cross rows.
+
+    With ``stem``, only the first ``stem`` bytes of each word count.
+    """
     size = len(body)
     if size == 0:
         return Words(np.zeros(0, np.uint64), np.zeros(len(rows), np.int64))
@@ -107,10 +110,12 @@ def words(body: np.ndarray, rows: np.ndarray, alphabet: Alphabet) -> Words:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | cut[1:size]
     first = np.flatnonzero(starts)
-    last = np.flatnonzero(ends)
+    end = np.flatnonzero(ends) + 1
+    if stem:
+        end = np.minimum(end, first + stem)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(alphabet.value[body] * powers(BASE, size), out=sums[1:])
-    hashes = scramble((sums[last + 1] - sums[first]) * powers(INVERSE, size)[first])
+    hashes = scramble((sums[end] - sums[first]) * powers(INVERSE, size)[first])
     return Words(hashes, np.searchsorted(first, rows))
 
 

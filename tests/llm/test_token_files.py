@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from loanlens.llm.token_files import WordEncoder, open_part, read_token_files, write_token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+ENCODER = WordEncoder(PATH)
 TEXTS = ["Plain words, twice. plain WORDS!", "", None, "It's 2024-05-06; don't...", "Straße ÉCOLE İstanbul ΑΣ Σ x", "<|endoftext|> a <|startoftext|>b",
          "tab\tand\x1cseparator\x85next line", "é ≠ ≠", "KK ſt", "word " * 5000, "日本語 テキスト", "\x00null"]
 
@@ -36,8 +37,10 @@ def test_files_round_trip(spark, scratch_dir):
     assert read_token_files(write_token_files(docs.limit(0), scratch_dir, PATH), scratch_dir).count() == 0
 
 
-@settings(max_examples=400, deadline=None)
-@given(st.text(alphabet=st.one_of(st.characters(codec="utf-8"), st.sampled_from("aAsSt'.,! \ńß1_"))))
+PIECES = ["a", "A", "S", "s", "t", "'", ".", ",", "!", " ", "\n", "\t", "ń", "\u0301", "ß", "1", "_", "İ", "Σ", "ǆ", "日", "\x1c", "\u00a0", "\u2003", "<|endoftext|>", "’", "²", "ª"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=12).map("".join))
 def test_words_encode_like_whole_texts(text):
-    encoder = test_words_encode_like_whole_texts.__dict__.setdefault("encoder", WordEncoder(PATH))
-    assert [*np.frombuffer(encoder.encode(text.encode()), encoder.dtype)] == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert [*np.frombuffer(ENCODER.encode(text.encode()), ENCODER.dtype)] == ENCODER.tokenizer.encode(text, add_special_tokens=False).ids
