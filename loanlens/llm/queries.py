@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.llm import decontamination, exact_dedup, quality, token_files, toxicity, url_filter
+from loanlens.llm import decontamination, exact_dedup, jaccard_join, quality, token_files, toxicity, url_filter
 from loanlens.session import read_table
 
 
@@ -48,3 +48,8 @@ def run_url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents repeat passages of benchmark items."""
     return decontamination.benchmark_hits(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their word shingles."""
+    return jaccard_join.near_duplicates(read_table(spark, sf_dir, "documents"))

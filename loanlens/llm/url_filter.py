@@ -58,17 +58,16 @@ def log_ratios(grams: DataFrame) -> DataFrame:
     counts = grams.select("gram", F.substring("gram", 1, 2).alias("two"), F.substring("gram", 2, 1).alias("one"), F.substring("gram", 3, 1).alias("next"), "allowed", "blocked")
 
     def totals(*key: str) -> DataFrame:
-        name = "_".join(key) or "all"
+        name = "_".join(key)
         return counts.groupBy(*key).agg(F.sum("allowed").alias(f"allowed_{name}"), F.sum("blocked").alias(f"blocked_{name}"))
 
     joined = counts
     for key in (("two",), ("one", "next"), ("one",), ("next",)):
         joined = joined.join(F.broadcast(totals(*key)), list(key))
-    overall = counts.groupBy(F.lit(1).alias("every")).agg(F.sum("allowed").alias("allowed_all"), F.sum("blocked").alias("blocked_all"))
-    joined = joined.withColumn("every", F.lit(1)).join(F.broadcast(overall), "every")
+    overall = counts.agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")).first()
 
     def likelihood(side: str) -> Column:
-        plain = (F.col(f"{side}_next") + 0.5) / (F.col(f"{side}_all") + 0.5 * len(ALPHABET))
+        plain = (F.col(f"{side}_next") + 0.5) / ((overall[side] or 0) + 0.5 * len(ALPHABET))
         after_one = (F.col(f"{side}_one_next") + SMOOTHING * plain) / (F.col(f"{side}_one") + SMOOTHING)
         return (F.col(side) + SMOOTHING * after_one) / (F.col(f"{side}_two") + SMOOTHING)
 
