@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.llm import decontamination, exact_dedup, jaccard_join, quality, token_files, toxicity, url_filter
+from loanlens.llm import decontamination, exact_dedup, jaccard_join, quality, sentencepiece_codec, token_files, toxicity, url_filter
 from loanlens.session import read_table
 
 
@@ -53,3 +53,9 @@ def run_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their word shingles."""
     return jaccard_join.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def run_sentencepiece(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepiece_codec.encoded_ids(read_table(spark, sf_dir, "documents"), model)
