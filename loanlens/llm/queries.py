@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.llm import decontamination, exact_dedup, jaccard_join, quality, sentencepiece_codec, token_files, toxicity, url_filter
+from loanlens.llm import decontamination, exact_dedup, jaccard_join, quality, repeated_passages, sentencepiece_codec, token_files, toxicity, url_filter
 from loanlens.session import read_table
 
 
@@ -59,3 +59,8 @@ def run_sentencepiece(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sentencepiece_codec.encoded_ids(read_table(spark, sf_dir, "documents"), model)
+
+
+def run_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of each document without passages of earlier ones."""
+    return repeated_passages.repeat_digest(read_table(spark, sf_dir, "documents"))
