@@ -266,9 +266,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words have no shingles and no links. Rows with a null id take part; their
     component is null if it has no other id.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).withColumns(
-        {"owner": F.coalesce("doc_id", F.lit(0)), "mark": F.xxhash64("text", F.col("doc_id").isNull())}
+    return _grouped(docs, id_col, text_col)[0].select("doc_id", "n_shingles", "component_id")
+
+
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the smallest id of their group, with all their columns.
+
+    Texts without words stay. Of rows that share an id and a text, or have no
+    id and no neighbour with one, all stay.
+    """
+    rows, (owner, mark) = _grouped(docs, id_col, text_col)
+    gone = rows.where("doc_id <> component_id or (doc_id is null and component_id is not null)").select(
+        F.col("owner").alias("_gone_owner"), F.col("mark").alias("_gone_mark")
     )
+    return docs.join(gone.distinct(), (owner == F.col("_gone_owner")) & (mark == F.col("_gone_mark")), "left_anti")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, tuple[Column, Column]]:
+    """Rows with their component, and the columns that find them again in ``docs``."""
+    doc_id, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
+    source = F.coalesce(doc_id, F.lit(0)), F.xxhash64(text, doc_id.isNull())
+    texts = docs.select(doc_id.alias("doc_id"), text.alias("text"), source[0].alias("owner"), source[1].alias("mark"))
     profiles = checkpointed(texts.mapInArrow(_profiles, "doc_id long, owner long, mark long, node long, n_shingles long"))
     prefixes = texts.select("text").mapInArrow(_prefixes(common_shingles(texts)), POSTING)
     shared = checkpointed(prefixes.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(_shared, POSTING))
@@ -276,9 +294,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = components(_links(shared, compared))
     labelled = _labelled(profiles, groups).withColumn("alone", F.col("n_shingles") == 0)
     lowest = labelled.where("not alone").groupBy("team").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(lowest, "team", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    component = F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("component_id"))
+    return labelled.join(lowest, "team", "left").withColumn("component_id", component), source
 
 
 def _texts_of(texts: DataFrame, profiles: DataFrame, shared: DataFrame) -> DataFrame:

@@ -164,7 +164,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
     )
 
 
-def without_poor(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
-    model = fit(*collected(labelled_sample(docs, labels, "quality", SAMPLE_ROWS), features))
+def without_poor(docs: DataFrame, known: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, with all their columns.
+
+    The machine learns from the labelled rows of ``known``.
+    """
+    model = fit(*collected(labelled_sample(known, labels, "quality", SAMPLE_ROWS), features))
     return kept_rows(docs, model.score, threshold)

@@ -150,8 +150,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge = np.ones(len(entry), bool)
         edge[1:] = (entry[1:] != entry[:-1]) | (repeated[1:] != repeated[:-1])
         run = np.flatnonzero(edge)
-        stop = np.append(run[1:], len(entry)) - 1
-        run, stop = run[repeated[run]] if len(run) else run, stop[repeated[run]] if len(run) else stop
+        stop = np.append(run[1:], len(entry))[: len(run)] - 1
+        run, stop = run[repeated[run]], stop[repeated[run]]
         which = np.concatenate([entry[run], np.flatnonzero(settled)])
         low = np.concatenate([place[run], np.zeros(settled.sum(), np.int64)]) + start[which]
         high = np.concatenate([place[stop], count[settled] - 1]) + start[which] + LENGTH

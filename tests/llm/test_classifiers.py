@@ -28,7 +28,7 @@ def test_odd_rows(spark):
             rows = run(docs, known).collect()
             assert len(rows) == 4 and all(0 <= r.score <= 1 for r in rows)
         assert run(docs.limit(0), labels).count() == 0
-    assert quality.without_poor(docs, labels.limit(0)).collect() == docs.collect()
+    assert quality.without_poor(docs, docs, labels.limit(0)).collect() == docs.collect()
 
 
 def test_swapped_groups_score_alike():

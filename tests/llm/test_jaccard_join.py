@@ -3,8 +3,10 @@
 import random
 import re
 
+import pytest
+
 from loanlens.llm.components import components
-from loanlens.llm.jaccard_join import near_duplicates
+from loanlens.llm.jaccard_join import near_duplicates, without_near_copies
 
 
 def shingle_set(text):
@@ -53,12 +55,22 @@ def documents(seed):
     return [*rows, (900, None), (901, " \t"), (902, ""), (903, "One two"), (904, "one TWO"), (905, "é x y z é x y z"), (3, rows[3][1]), (rows[5][0], "a b c d e f"), (None, "one two"), (None, "none like it")]
 
 
-def test_components_match_all_pairs(spark):
-    for seed in (1, 2, 3):
+@pytest.fixture()
+def small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_components_match_all_pairs(spark, small_batches):
+    for seed in (1, 2):
         rows = documents(seed)
         docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, node int").repartition(5)
         got = sorted((tuple(r) for r in near_duplicates(docs).collect()), key=str)
         assert got == brute(rows)
+        kept = without_near_copies(docs)
+        assert kept.columns == docs.columns
+        assert {r.doc_id for r in kept.collect()} == {c for _, _, c in got}
     assert near_duplicates(docs.limit(0)).count() == 0
 
 

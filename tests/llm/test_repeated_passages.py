@@ -42,8 +42,10 @@ def documents(seed):
 
 
 def test_removed_bytes_match_direct_search(spark):
-    for seed in (1, 2, 3):
+    for seed, batch in ((1, "10000"), (2, "7"), (3, "1")):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
         rows = documents(seed)
         docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, owner int").repartition(5)
         assert sorted((tuple(r) for r in repeat_digest(docs).collect()), key=str) == brute(rows)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert repeat_digest(docs.limit(0)).count() == 0
