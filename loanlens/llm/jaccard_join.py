@@ -8,9 +8,8 @@ more of its shingles before the texts are compared.
 
 Groups of near copies would give all pairs of their members. Instead, every
 document is first compared with the most central one it shares shingles with,
-and if that fails with a few others, which ties most of a group together. After
-that only pairs from different groups are compared, and all of them are, so no
-link between groups is missed.
+which ties most of a group together. After that only pairs from different
+groups are compared, and all of them are, so no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -19,20 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import components
 from loanlens.llm.text import SPACED, Words, scramble, shingles, slices, words
-from loanlens.session import checkpointed, fresh_work_dir
+from loanlens.session import checkpointed
 
 WIDTH = 5
 PERCENT = 75
 LONGEST_EXTENSION = 6
 COMMON_SHINGLES = 100_000
 COMMON_SHARE = 1 / 300
-TURNS = 2
-TRIES = 8
+BROADCAST_ROWS = 500_000
 
 
 def _sets(body: np.ndarray, rows: np.ndarray) -> Words:
@@ -112,7 +110,7 @@ def _prefixes(common: tuple[np.ndarray, np.ndarray]):
                 if len(keys) and len(counts):
                     at = np.minimum(np.searchsorted(keys, sets.hashes), len(keys) - 1)
                     counts = np.where(keys[at] == sets.hashes, totals[at], 0)
-                out: list[list[np.ndarray]] = [[], [], [], []]
+                out: list[list[np.ndarray]] = [[], [], [], [], []]
                 for node, a, b in zip(nodes.tolist(), sets.rows[:-1].tolist(), sets.rows[1:].tolist()):
                     if a == b or node in seen:
                         continue
@@ -123,23 +121,23 @@ def _prefixes(common: tuple[np.ndarray, np.ndarray]):
                     need = extension(own[order], size)
                     base = size - required(size)
                     chosen = order[: base + need]
-                    for column, values in zip(out, (sets.hashes[a:b][chosen], np.full(len(chosen), node), np.full(len(chosen), size), np.arange(len(chosen)) * 16 + need)):
+                    for column, values in zip(out, (sets.hashes[a:b][chosen], np.full(len(chosen), node), np.full(len(chosen), size), np.arange(len(chosen)) * 16 + need, np.full(len(chosen), own.sum() // size))):
                         column.append(values)
                 if out[0]:
-                    shingle, node, size, steps = (np.concatenate(c) for c in out)
+                    shingle, node, *rest = (np.concatenate(c) for c in out)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(shingle.view(np.int64)), pa.array(node), pa.array(size.astype(np.int32)), pa.array(steps.astype(np.int32))], ["shingle", "node", "size", "steps"]
+                        [pa.array(shingle.view(np.int64)), pa.array(node), *(pa.array(c.astype(np.int32)) for c in rest)], ["shingle", "node", "size", "steps", "weight"]
                     )
 
     return run
 
 
-POSTING = "shingle long, node long, size int, steps int"
+POSTING = "shingle long, node long, size int, steps int, weight int"
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by shingle and node, those whose shingle has several nodes."""
-    held, before = None, None
+    """Of rows sorted by shingle, those whose shingle has several nodes, each with the first of them as hub."""
+    held = before = hub = None
     for batch in batches:
         rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
         if not rows.num_rows:
@@ -147,16 +145,21 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, node = rows.column("shingle").to_numpy(), rows.column("node").to_numpy()
         new = np.ones(len(shingle), bool)
         new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
-        rows, shingle = rows.filter(pa.array(new)), shingle[new]
+        rows, shingle, node = rows.filter(pa.array(new)), shingle[new], node[new]
         same = shingle[1:] == shingle[:-1]
         several = np.append(same, False)
         several[1:] |= same
-        several[0] |= shingle[0] == before
-        yield from rows.slice(0, rows.num_rows - 1).filter(pa.array(several[:-1])).to_batches()
-        before = shingle[-2] if len(shingle) > 1 else before
-        held = rows.slice(rows.num_rows - 1).to_batches()[0]
+        hubs = node[np.searchsorted(shingle, shingle)]
+        if before is not None:
+            several[0] |= shingle[0] == before
+            hubs[shingle == before] = hub
+        full = rows.append_column("hub", pa.array(hubs))
+        yield from full.slice(0, len(shingle) - 1).filter(pa.array(several[:-1])).to_batches()
+        if len(shingle) > 1:
+            before, hub = shingle[-2], hubs[-2]
+        held = rows.slice(len(shingle) - 1).to_batches()[0]
     if held is not None and held.column("shingle")[0].as_py() == before:
-        yield held
+        yield pa.RecordBatch.from_arrays([*held.columns, pa.array([hub])], [*held.schema.names, "hub"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,11 +179,17 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) that link; ``texts`` has ``node`` and ``text``."""
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_alike, "a long, b long")
+def linked(pairs: DataFrame, texts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose texts link."""
+    pairs = checkpointed(pairs.select("a", "b"))
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
+    source = F.min(F.struct("owner", "mark")).alias("source")
+    chosen = checkpointed(profiles.join(nodes, "node").groupBy("node").agg(source).select("node", "source.*"))
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    found = texts.join(chosen, ["owner", "mark"]).select("node", "text")
+    left, right = (found.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
+    return checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(_alike, "a long, b long"))
 
 
 def _may_link(size_a: Column, size_b: Column, shared: Column, last_a: Column, last_b: Column) -> Column:
@@ -193,41 +202,25 @@ def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups.withColumnRenamed("component", "team"), "node", "left").withColumn("team", F.coalesce("team", "node"))
 
 
-def _mixed(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Entries of the shingles that occur in more than one group."""
-    rows = _labelled(shared, groups)
-    mixed = rows.groupBy("shingle").agg(F.min("team").alias("low"), F.max("team").alias("high"), F.count("*").alias("spread")).where("low <> high")
-    return rows.join(mixed.select("shingle", "spread"), "shingle")
+def _central_pairs(shared: DataFrame) -> DataFrame:
+    """Each document with the hub that it shares most prefix shingles with, if they can link.
 
-
-def _central_pairs(rows: DataFrame) -> DataFrame:
-    """Each document with the most central document it shares shingles with.
-
-    A document is central if many others have its prefix shingles, as the text
-    has that a family of near copies was made from.
+    The hub of a shingle is the document whose shingles are most frequent
+    overall, like the text that a family of near copies was made from.
     """
-    weight = rows.groupBy("node").agg((F.sum("spread") / F.max("size")).alias("weight"))
-    hubs = rows.join(weight, "node").groupBy("shingle").agg(F.max_by(F.struct("node", "size", "team"), F.struct("weight", "node")).alias("hub"))
-    met = rows.join(hubs, "shingle").where("team <> hub.team").groupBy("node", "size", "hub").agg(F.count("*").alias("shared"))
-    length = F.least(F.col("size"), F.col("hub.size")) / 4
+    met = shared.where("node <> hub").groupBy("node", "size", "hub").agg(F.count("*").alias("shared"))
     return (
-        met.where((F.col("shared") >= length / 4) & _may_link(F.col("size"), F.col("hub.size"), F.col("shared"), F.lit(0), F.lit(0)))
+        met.where(F.col("shared") >= F.col("size") / 16)
         .groupBy("node")
-        .agg(F.max_by("hub.node", F.struct("shared", "hub.node")).alias("b"))
+        .agg(F.max_by("hub", F.struct("shared", "hub")).alias("b"))
         .select(F.col("node").alias("a"), "b")
     )
 
 
-def _sampled_pairs(rows: DataFrame, plausible: DataFrame, turn: int) -> DataFrame:
-    """Documents that met a central one but have no group yet, each with a few others that share a shingle."""
-    hubs = rows.groupBy("shingle").agg(F.max_by(F.struct("node", "team"), F.xxhash64("node", "shingle", F.lit(turn))).alias("hub"))
-    lone = rows.where("team = node").join(plausible.select(F.col("a").alias("node")), "node", "left_semi")
-    met = lone.join(hubs, "shingle").where("team <> hub.team").groupBy("node").agg(F.array_sort(F.collect_set("hub.node")).alias("hubs"))
-    return met.select(F.col("node").alias("a"), F.explode(F.slice("hubs", 1, TRIES)).alias("b"))
-
-
-def _cross_pairs(rows: DataFrame) -> DataFrame:
+def _cross_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """All candidates between documents that are not in one group yet."""
+    same = Window.partitionBy("shingle")
+    rows = _labelled(shared, groups).withColumns({"low": F.min("team").over(same), "high": F.max("team").over(same)}).where("low <> high")
     rows = rows.select("shingle", "node", "size", "team", F.floor(F.col("steps") / 16).alias("place"), (F.col("steps") % 16).alias("need"))
     base = F.col("size") - F.ceil(F.col("size") * PERCENT / 100)
     rows = rows.withColumn("level", F.greatest(F.col("place") + 1 - base, F.lit(1)))
@@ -244,19 +237,6 @@ def _cross_pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def _links(shared: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that tie together every group of similar documents."""
-    none = shared.select(F.col("node"), F.col("node").alias("component")).limit(0)
-    plausible = checkpointed(_central_pairs(_mixed(shared, none)))
-    links = checkpointed(linked(plausible, texts))
-    for turn in range(TURNS):
-        found = checkpointed(linked(_sampled_pairs(_mixed(shared, components(links)), plausible, turn), texts))
-        if found.isEmpty():
-            break
-        links = links.union(found)
-    return links.union(checkpointed(linked(_cross_pairs(_mixed(shared, components(links))), texts)))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked by similarity, directly or through others.
 
@@ -289,19 +269,12 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, tu
     texts = docs.select(doc_id.alias("doc_id"), text.alias("text"), source[0].alias("owner"), source[1].alias("mark"))
     profiles = checkpointed(texts.mapInArrow(_profiles, "doc_id long, owner long, mark long, node long, n_shingles long"))
     prefixes = texts.select("text").mapInArrow(_prefixes(common_shingles(texts)), POSTING)
-    shared = checkpointed(prefixes.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(_shared, POSTING))
-    compared = _texts_of(texts, profiles, shared)
-    groups = components(_links(shared, compared))
+    ordered = prefixes.repartition("shingle").sortWithinPartitions("shingle", F.desc("weight"), "node")
+    shared = checkpointed(ordered.mapInArrow(_shared, f"{POSTING}, hub long").drop("weight"))
+    links = linked(_central_pairs(shared), texts, profiles)
+    links = links.union(linked(_cross_pairs(shared, components(links)), texts, profiles))
+    groups = components(links)
     labelled = _labelled(profiles, groups).withColumn("alone", F.col("n_shingles") == 0)
     lowest = labelled.where("not alone").groupBy("team").agg(F.min("doc_id").alias("component_id"))
     component = F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("component_id"))
     return labelled.join(lowest, "team", "left").withColumn("component_id", component), source
-
-
-def _texts_of(texts: DataFrame, profiles: DataFrame, shared: DataFrame) -> DataFrame:
-    """One text for each set of shingles that has candidates, stored in the shared work area."""
-    source = F.struct("owner", "mark")
-    chosen = profiles.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min(source).alias("source")).select("node", "source.*")
-    path = fresh_work_dir(texts.sparkSession, "texts")
-    texts.join(chosen, ["owner", "mark"]).select("node", "text").write.parquet(path)
-    return texts.sparkSession.read.parquet(path)

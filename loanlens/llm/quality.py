@@ -20,7 +20,7 @@ from loanlens.llm.text import SPACED, words
 BUCKETS = 1 << 15
 BINS = 12
 FACTORS = 6
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 6_000
 THRESHOLD = 0.3
 
 
@@ -127,7 +127,7 @@ class FactorisationMachine:
         return sigmoid(self.margin(features(body, rows))[0])
 
 
-def fit(data: Sparse, labels: np.ndarray, size: int = SIZE, factors: int = FACTORS, steps: int = 80, decay: float = 1e-4, seed: int = 7) -> FactorisationMachine:
+def fit(data: Sparse, labels: np.ndarray, size: int = SIZE, factors: int = FACTORS, steps: int = 60, decay: float = 1e-4, seed: int = 7) -> FactorisationMachine:
     """Full-batch gradient descent with a step size per parameter."""
     count, owner = max(len(labels), 1), data.owner
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)

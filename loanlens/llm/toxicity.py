@@ -21,7 +21,7 @@ from loanlens.llm.text import ALPHANUMERIC, text_bytes, words
 
 BUCKETS = 1 << 18
 STEM_BYTES = 4
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 
 # Identity terms by kind; a term is swapped for the others of its kind.
 IDENTITY_TERMS = (
