@@ -31,6 +31,7 @@ LONGEST_EXTENSION = 6
 COMMON_SHINGLES = 100_000
 COMMON_SHARE = 1 / 300
 BROADCAST_ROWS = 500_000
+BITS = 4096
 
 
 def _sets(body: np.ndarray, rows: np.ndarray) -> Words:
@@ -179,17 +180,49 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set as a short bitmap in which every shingle flips one bit."""
+    for batch in batches:
+        for start, end, body, rows in slices(batch.column("text")):
+            sets = _sets(body, rows)
+            place = (sets.hashes >> np.uint64(20)).astype(np.int64) % BITS
+            bits = [np.packbits(np.bincount(place[a:b], minlength=BITS) & 1).tobytes() for a, b in zip(sets.rows[:-1].tolist(), sets.rows[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column("node").slice(start, end - start), pa.array(np.diff(sets.rows)), pa.array(bits, pa.binary())], ["node", "size", "bits"])
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that may link: bitmaps differ in no more bits than the sets in shingles."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BITS // 8) for c in ("bits_a", "bits_b"))
+        apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+        sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        yield batch.select(["a", "b"]).filter(pa.array((100 + PERCENT) * apart <= (100 - PERCENT) * sizes))
+
+
+def _sided(rows: DataFrame, node: str, *columns: str) -> list[DataFrame]:
+    return [rows.select(F.col(node).alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab"]
+
+
 def linked(pairs: DataFrame, texts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts link."""
+    """The pairs (``a``, ``b``) whose texts link.
+
+    Bitmaps of the sets rule out most pairs, so few texts travel.
+    """
     pairs = checkpointed(pairs.select("a", "b"))
+    left, right = _sided(_texts_of(pairs, texts, profiles).mapInArrow(_bitmaps, "node long, size long, bits binary"), "node", "size", "bits")
+    pairs = checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(_close, "a long, b long"))
+    left, right = _sided(_texts_of(pairs, texts, profiles), "node", "text")
+    return checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(_alike, "a long, b long"))
+
+
+def _texts_of(pairs: DataFrame, texts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One text for each node of the pairs."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
     source = F.min(F.struct("owner", "mark")).alias("source")
     chosen = checkpointed(profiles.join(nodes, "node").groupBy("node").agg(source).select("node", "source.*"))
     if chosen.count() <= BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
-    found = texts.join(chosen, ["owner", "mark"]).select("node", "text")
-    left, right = (found.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-    return checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(_alike, "a long, b long"))
+    return texts.join(chosen, ["owner", "mark"]).select("node", "text")
 
 
 def _may_link(size_a: Column, size_b: Column, shared: Column, last_a: Column, last_b: Column) -> Column:
