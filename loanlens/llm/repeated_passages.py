@@ -24,6 +24,8 @@ from loanlens.session import checkpointed
 
 LENGTH = 50
 GRAM = 16
+FILES = np.uint64(2**48)
+NO_ID = 2**63 - 1
 
 
 def _grams(body: np.ndarray, width: int) -> np.ndarray:
@@ -49,7 +51,7 @@ def files(body: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     count = len(body) - LENGTH + 1
     if count <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    key = _sliding_least(_grams(body, GRAM), LENGTH - GRAM + 1).view(np.int64)
+    key = (_sliding_least(_grams(body, GRAM), LENGTH - GRAM + 1) % FILES).astype(np.int64)
     owner = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     first, last = owner[:count], owner[LENGTH - 1 :]
     whole = first == last
@@ -102,7 +104,7 @@ def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, end, body, rows in slices(batch.column("text")):
             owner, key, start, count = files(body, rows)
             part = batch.slice(first, end - first)
-            owners, marks = part.column("owner").to_numpy(), part.column("mark").to_numpy()
+            owners, versions = part.column("owner").to_numpy(), part.column("version").to_numpy()
             wanted = [np.asarray(x.values.to_numpy()) for x in part.column("files")]
             bounds = np.searchsorted(owner, np.arange(end - first + 1))
             keep = np.zeros(len(key), bool)
@@ -115,10 +117,10 @@ def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 least = known.setdefault(text, o)
                 known[text] = min(least, o)
                 texts.append(None if least < o else text)
-            file = np.where([t is None for t in texts], start[at] * 7919 + marks[owner[at]], key[at]) if texts else key[:0]
+            file = np.where([t is None for t in texts], (start[at] * 7919 + versions[owner[at]]) % int(FILES), key[at]) if texts else key[:0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(file), pa.array(owners[owner[at]]), pa.array(marks[owner[at]]), pa.array(start[at] - rows[owner[at]]), pa.array(count[at]), pa.array(texts, pa.binary())],
-                ["file", "owner", "mark", "start", "count", "body"],
+                [pa.array(file), pa.array(owners[owner[at]]), pa.array(versions[owner[at]]), pa.array(start[at] - rows[owner[at]]), pa.array(count[at]), pa.array(texts, pa.binary())],
+                ["file", "owner", "version", "start", "count", "body"],
             )
 
 
@@ -155,7 +157,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         which = np.concatenate([entry[run], np.flatnonzero(settled)])
         low = np.concatenate([place[run], np.zeros(settled.sum(), np.int64)]) + start[which]
         high = np.concatenate([place[stop], count[settled] - 1]) + start[which] + LENGTH
-        yield pa.RecordBatch.from_arrays([*batch.select(["owner", "mark"]).take(pa.array(which)).columns, pa.array(low), pa.array(high)], ["owner", "mark", "low", "high"])
+        yield pa.RecordBatch.from_arrays([*batch.select(["owner", "version"]).take(pa.array(which)).columns, pa.array(low), pa.array(high)], ["owner", "version", "low", "high"])
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,33 +192,29 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are judged on the input texts and never cross documents. A null text
     counts as empty, a null id as larger than all others.
     """
-    largest = 2**63 - 1
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    texts = texts.select("doc_id", F.coalesce("doc_id", F.lit(largest)).alias("owner"), F.xxhash64("text").alias("mark"), "text")
-    leads = checkpointed(texts.groupBy("mark").agg(F.min("owner").alias("lead")))
-    filed = texts.select("mark", "text").mapInArrow(_filed, "file long, mark long")
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("owner"), F.hash(text).alias("version"), text.alias("text"))
+    marks = texts.select("owner", "version", F.xxhash64("text").alias("mark"))
+    leads = checkpointed(marks.groupBy("mark").agg(F.min(F.struct("owner", "version")).alias("lead")))
+    filed = texts.select(F.xxhash64("text").alias("mark"), "text").mapInArrow(_filed, "file long, mark long")
     shared = filed.repartition("file").sortWithinPartitions("file", "mark").mapInArrow(_shared, "file long, mark long")
-    wanted = checkpointed(shared.groupBy("mark").agg(F.collect_list("file").alias("files")).join(leads, "mark").withColumnRenamed("lead", "owner"))
-    dealt = texts.repartition("owner", "mark")
-    bodies = dealt.join(wanted, ["owner", "mark"]).select("owner", "mark", "text", "files").mapInArrow(
-        _bodies, "file long, owner long, mark long, start long, count long, body binary"
+    wanted = shared.groupBy("mark").agg(F.collect_list("file").alias("files")).join(leads, "mark").select("lead.*", "files")
+    key = ["owner", "version"]
+    dealt = texts.repartition(*key)
+    bodies = dealt.join(wanted, key).select(*key, "text", "files").mapInArrow(
+        _bodies, "file long, owner long, version int, start long, count long, body binary"
     )
-    spans = bodies.repartition("file").sortWithinPartitions("file", "owner").mapInArrow(_repeats, "owner long, mark long, low long, high long")
-    spans = spans.groupBy("owner", "mark").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    copies = _copies(texts, leads)
+    spans = bodies.repartition("file").sortWithinPartitions("file", "owner").mapInArrow(_repeats, "owner long, version int, low long, high long")
+    spans = spans.groupBy(*key).agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    copies = marks.join(leads, "mark").where("owner > lead.owner").select(*key, F.lit(True).alias("copy")).distinct()
     return (
-        dealt.join(spans, ["owner", "mark"], "left")
-        .join(copies, ["owner", "mark"], "left")
-        .select("doc_id", "text", "spans", F.coalesce("copy", F.lit(False)).alias("copy"))
+        dealt.join(spans, key, "left")
+        .join(copies, key, "left")
+        .select(F.when(F.col("owner") != NO_ID, F.col("owner")).alias("doc_id"), "text", "spans", F.coalesce("copy", F.lit(False)).alias("copy"))
         .mapInArrow(_cleaned, "doc_id long, n_bytes long, removed array<array<long>>, kept binary")
     )
 
 
-def _copies(texts: DataFrame, leads: DataFrame) -> DataFrame:
-    """Rows whose whole text a smaller id has."""
-    return texts.select("owner", "mark").join(leads, "mark").where("owner > lead").select("owner", "mark", F.lit(True).alias("copy")).distinct()
-
-
 def repeat_digest(docs: DataFrame) -> DataFrame:
     """Per document: sizes before and after removal, number of removed runs and digest of the rest."""
     return without_repeats(docs).select(
