@@ -110,10 +110,12 @@ def bureau_exposure_by_type(bureau: DataFrame) -> DataFrame:
 
 
 def _differs(a, b):
-    """Null-safe inequality of two doubles, tolerant of summation-order noise."""
-    both = a.isNotNull() & b.isNotNull()
-    close = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b), F.lit(1.0))
-    return F.when(both, ~close).otherwise(a.isNull() != b.isNull())
+    """Null-safe inequality of two amounts, to a hundredth of a cent.
+
+    That is far above the noise of summing doubles in another order and far
+    below any real change, however large the sums.
+    """
+    return ~F.round(a, 4).eqNullSafe(F.round(b, 4))
 
 
 def mart_run_diff(run_a: DataFrame, run_b: DataFrame) -> DataFrame:
@@ -187,4 +189,4 @@ def run_bureau_ratio_ranking(spark: SparkSession, root: str) -> DataFrame:
     ranked = bureau_ratio_ranking(bureau_agg(silver_feed(spark, root, "bureau")))
     out = fresh_work_dir(spark, "bureau-ratio-ranking")
     write_in_order(ranked, out, "position")
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).orderBy("position")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.config import silver_rules
@@ -19,5 +21,8 @@ def silver_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Cleaning is one projection plus one filter, fused into the scan stage, so
     a mart over ``silver_feed`` costs the same as over a stored silver table.
+    Ids keep 64 bits here, so customers with wide ids aren't lost.
     """
-    return clean(raw_feed(spark, root, name), silver_rules()[name])
+    rules = silver_rules()[name]
+    casts = {c: "bigint" if c.startswith("SK_ID_") else t for c, t in rules.cast_columns.items()}
+    return clean(raw_feed(spark, root, name), replace(rules, cast_columns=casts))

@@ -49,11 +49,15 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     per_value = df.select(pairs.alias("_p")).groupBy(F.col("_p.c").alias("column_name"), F.col("_p.v").alias("_v")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum("_n").cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.count("_v").alias("distinct_count"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count", "distinct_count")
+    )
+    # an empty table has no pairs; one row per column keeps it in the report
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_count")]
+    return names.join(found, "column_name", "left").select(F.lit(table_name).alias("table_name"), "column_name", *counts)
 
 
 # child table, child column, parent table, parent column

@@ -7,8 +7,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from loanlens.functions.columns import lenient_cast
 from loanlens.session import checkpointed, has_data_files
 
 
@@ -91,7 +92,9 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
 CORRUPT = "_corrupt_record"
 
 
-def parse_typed_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def parse_typed_csv(
+    spark: SparkSession, path: str, schema: StructType, plain: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Parse CSV against a declared schema; split records that fit from those that do not.
 
     A record is corrupt when a non-empty field does not convert to its
@@ -99,10 +102,13 @@ def parse_typed_csv(spark: SparkSession, path: str, schema: StructType) -> tuple
     the corrupt-record text) is checkpointed before splitting, because the
     CSV reader only converts the columns a query needs and a later
     projection would otherwise change which rows count as corrupt.
+    Fields named in ``plain`` must be plain decimal numbers: no exponents,
+    ``NaN``, ``Infinity`` or type suffixes, which the CSV reader accepts.
     Returns ``(kept, corrupt)``: kept rows in declared columns and types,
     and the raw text of each corrupt record.
     """
-    with_corrupt = StructType(list(schema.fields)).add(CORRUPT, "string")
+    fields = [StructField(f.name, StringType()) if f.name in plain else f for f in schema.fields]
+    with_corrupt = StructType(fields).add(CORRUPT, "string")
     parsed = (
         spark.read.option("header", "true")
         .option("mode", "PERMISSIVE")
@@ -110,7 +116,11 @@ def parse_typed_csv(spark: SparkSession, path: str, schema: StructType) -> tuple
         .schema(with_corrupt)
         .csv(path)
     )
-    parsed = checkpointed(parsed)
+    numbers = {f.name: lenient_cast(F.col(f.name), StringType(), f.dataType) for f in schema.fields if f.name in plain}
+    for name, number in numbers.items():
+        bad = (F.trim(name) != "") & number.isNull()
+        parsed = parsed.withColumn(CORRUPT, F.when(bad, F.coalesce(CORRUPT, F.to_csv(F.struct(*schema.names)))).otherwise(F.col(CORRUPT)))
+    parsed = checkpointed(parsed.withColumns(numbers) if numbers else parsed)
     kept = parsed.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
     corrupt = parsed.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
     return kept, corrupt

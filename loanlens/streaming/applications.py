@@ -1,4 +1,4 @@
-"""Streaming daily application counts by application time, tolerant of very late records."""
+"""Streaming daily application counts by application time, however late a record comes."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.functions.columns import as_event_time, wall_clock
-from loanlens.streaming.runner import run_to_end
+from loanlens.functions.columns import as_event_time
 
 
 def run_application_counts(
@@ -18,13 +17,13 @@ def run_application_counts(
     checkpoint_dir: str,
     watermark: str = "200 days",
     files_per_batch: int = 1,
-    shuffle_partitions: int | None = None,
 ):
-    """Daily counts per contract type by APPLICATION_TS, appended as days close.
+    """Count arriving applications per day and contract type.
 
-    Some records arrive about 120 days after others of the same time; the
-    200-day watermark keeps their days open until then, so every record
-    counts, while state of older days is dropped.
+    Every micro-batch writes its own partial counts, under its number, so a
+    repeated one replaces them and a row counts however late it comes. No
+    state outlives a micro-batch; the watermark only tracks how far event
+    time has moved.
     """
     rows = (
         spark.readStream.schema(schema)
@@ -32,25 +31,19 @@ def run_application_counts(
         .parquet(source_dir)
         .where(F.col("SK_ID_CURR").isNotNull() & F.col("APPLICATION_TS").isNotNull())
         .withColumn("_event", as_event_time(F.col("APPLICATION_TS")))
+        .withWatermark("_event", watermark)
     )
-    daily = (
-        rows.withWatermark("_event", watermark)
-        .groupBy(F.window("_event", "1 day").alias("w"), "NAME_CONTRACT_TYPE")
-        .agg(F.count(F.lit(1)).alias("applications"))
-        .select(wall_clock(F.col("w.start")).alias("day"), "NAME_CONTRACT_TYPE", "applications")
-    )
-    return run_to_end(daily, output_dir, checkpoint_dir, shuffle_partitions=shuffle_partitions)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        day = F.to_date("APPLICATION_TS").cast("timestamp_ntz").alias("day")
+        counts = batch.groupBy(day, "NAME_CONTRACT_TYPE").agg(F.count(F.lit(1)).alias("applications"))
+        counts.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
-def application_counts_result(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
-    """Closed days from the stream's output plus the days still open at stream end."""
-    closed = spark.read.parquet(output_dir)
-    last_closed = closed.agg(F.max("day")).scalar()
-    tail = spark.read.parquet(source_dir).where(F.col("SK_ID_CURR").isNotNull() & F.col("APPLICATION_TS").isNotNull())
-    tail = tail.where(
-        F.col("APPLICATION_TS")
-        >= F.coalesce(F.timestamp_add("DAY", F.lit(1), last_closed), F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'"))
-    )
-    day = F.to_date(F.col("APPLICATION_TS")).cast("timestamp_ntz")
-    still_open = tail.groupBy(day.alias("day"), "NAME_CONTRACT_TYPE").agg(F.count(F.lit(1)).alias("applications"))
-    return closed.select("day", "NAME_CONTRACT_TYPE", "applications").unionByName(still_open)
+    query = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def application_counts_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Applications per day and contract type over all micro-batches."""
+    return spark.read.parquet(output_dir).groupBy("day", "NAME_CONTRACT_TYPE").agg(F.sum("applications").alias("applications"))

@@ -1,11 +1,9 @@
 """Incremental refresh of the customer lateness mart from monthly payment batches.
 
-Per-customer running sums and counts are the stored state; the mart is a
-projection of it. A batch touches only the customers it contains: the
-state table is partitioned by a hash bucket of the customer key and only
-buckets holding batch customers are read and rewritten. Every row records
-the last batch applied to it, so re-applying a batch (even after a crash
-between writing state and recording the batch) changes nothing.
+Each batch adds a folder with its own sums and counts per customer; the mart
+adds these up when read. A batch writes nothing but its own customers, batches
+may come late or out of order, and a batch that was stopped halfway or comes
+again changes nothing twice.
 """
 
 from __future__ import annotations
@@ -13,74 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.session import checkpointed, has_data_files, path_exists, write_marker
+from loanlens.session import path_exists
 
-STATE_COLUMNS = ("SK_ID_CURR", "late_sum", "late_count", "last_batch", "state_bucket")
-
-
-def _batch_totals(batch: DataFrame, batch_id: int, buckets: int) -> DataFrame:
-    diff = F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
-    return (
-        batch.where(F.col("SK_ID_CURR").isNotNull())
-        .groupBy(F.col("SK_ID_CURR").cast("bigint").alias("SK_ID_CURR"))
-        .agg(F.sum(diff).alias("late_sum"), F.count(diff).alias("late_count"))
-        .withColumn("last_batch", F.lit(batch_id).cast("long"))
-        .withColumn("state_bucket", F.pmod(F.xxhash64("SK_ID_CURR"), F.lit(buckets)).cast("int"))
-    )
-
-
-def _marker(state_dir: str, batch_id: int) -> str:
-    return f"{state_dir.rstrip('/')}/applied/batch-{batch_id}"
+def _partials(state_dir: str) -> str:
+    return f"{state_dir.rstrip('/')}/partials"
 
 
 def is_applied(spark: SparkSession, state_dir: str, batch_id: int) -> bool:
-    """Whether a batch is recorded as applied (a marker file per batch)."""
-    return path_exists(spark, _marker(state_dir, batch_id))
+    """Whether a batch's partial sums are stored completely."""
+    return path_exists(spark, f"{_partials(state_dir)}/batch_id={batch_id}/_SUCCESS")
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, buckets: int = 32) -> bool:
-    """Merge one batch of payment rows into the stored state; False if already applied.
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> bool:
+    """Store one batch's sums per customer; False if it was applied before.
 
-    Batch ids must increase with delivery order.
+    Batches may come in any order. A batch that was cut off is written anew.
     """
-    state_path = f"{state_dir.rstrip('/')}/state"
     if is_applied(spark, state_dir, batch_id):
         return False
-    totals = _batch_totals(batch, batch_id, buckets)
-    if has_data_files(spark, state_path):
-        touched = totals.select("state_bucket").distinct()
-        # at most `buckets` rows: a bounded broadcast that prunes untouched partitions
-        current = spark.read.parquet(state_path).join(F.broadcast(touched), "state_bucket", "left_semi")
-        fresh = totals.join(current.select("SK_ID_CURR", F.col("last_batch").alias("_seen")), "SK_ID_CURR", "left").where(
-            F.col("_seen").isNull() | (F.col("_seen") < F.lit(batch_id))
-        ).drop("_seen")
-        merged = (
-            current.select(*STATE_COLUMNS)
-            .unionByName(fresh.select(*STATE_COLUMNS))
-            .groupBy("SK_ID_CURR", "state_bucket")
-            .agg(
-                F.sum("late_sum").alias("late_sum"),
-                F.sum("late_count").alias("late_count"),
-                F.max("last_batch").alias("last_batch"),
-            )
-        )
-    else:
-        merged = totals
-    # rebalance groups rows by bucket for few files per bucket, while adaptive
-    # execution may split a bucket that holds far more rows than the others
-    merged = checkpointed(merged.select(*STATE_COLUMNS).hint("rebalance", "state_bucket"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("state_bucket")
-        .parquet(state_path)
+    late = F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
+    sums = (
+        batch.where(F.col("SK_ID_CURR").isNotNull())
+        .groupBy(F.col("SK_ID_CURR").cast("bigint").alias("SK_ID_CURR"))
+        .agg(F.sum(late).cast("double").alias("late_sum"), F.count(late).alias("late_count"))
     )
-    write_marker(spark, _marker(state_dir, batch_id), str(batch_id))
+    sums.write.mode("overwrite").parquet(f"{_partials(state_dir)}/batch_id={batch_id}")
     return True
 
 
 def lateness_mart(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The customer lateness mart from the stored state."""
-    state = spark.read.parquet(f"{state_dir.rstrip('/')}/state")
-    avg = F.when(F.col("late_count") > 0, F.col("late_sum") / F.col("late_count"))
-    return state.select("SK_ID_CURR", avg.alias("avg_days_late"))
+    """The customer lateness mart over all batches applied so far."""
+    totals = spark.read.parquet(_partials(state_dir)).groupBy("SK_ID_CURR").agg(F.sum("late_sum").alias("sum"), F.sum("late_count").alias("count"))
+    return totals.select("SK_ID_CURR", F.when(F.col("count") > 0, F.col("sum") / F.col("count")).alias("avg_days_late"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,16 +24,16 @@ def ingest_new_files(
     (durable across restarts and retries), so each file lands exactly once;
     ``availableNow`` processes what is there and ends, which suits periodic
     runs. Rows get the bronze lineage columns and go to a Parquet folder
-    owned by this job (batch writers must not append to it: its readers see
+    owned by this job, all of a run with one timestamp (batch writers must not append to it: its readers see
     only files the stream committed). Returns the finished query.
     """
-    reader = spark.readStream.option("header", "true").schema(schema)
+    reader = spark.readStream.option("header", "true").option("enforceSchema", "false").schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.csv(landing_dir).withColumns(
         {
             "source_file": F.col("_metadata.file_path"),
-            "ingestion_timestamp": F.current_timestamp(),
+            "ingestion_timestamp": F.lit(datetime.now(timezone.utc)),
             "source": F.lit(source_name),
         }
     )

@@ -17,5 +17,7 @@ def test_added_removed_changed_and_equal_nulls(spark):
     )
     got = {r.SK_ID_CURR: (r.change, r.old_ratio, r.new_ratio) for r in mart_run_diff(run_a, run_b).collect()}
     assert got == {3: ("changed", None, 0.5), 5: ("added", None, 1.0)}
+    large_a, large_b = (spark.createDataFrame([(7, 3e9, debt, debt / 3e9)], SCHEMA) for debt in (2e9, 2e9 + 1.5))
+    assert [r.change for r in mart_run_diff(large_a, large_b).collect()] == ["changed"]
     removed = mart_run_diff(run_b, run_a).collect()
     assert {r.SK_ID_CURR: r.change for r in removed} == {3: "changed", 5: "removed"}

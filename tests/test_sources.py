@@ -60,6 +60,16 @@ def test_corrupt_records_are_split(spark, scratch_dir):
     assert kept.select("id").count() == 2
 
 
+def test_plain_decimals_only(spark, scratch_dir):
+    # amounts made up for this test; the CSV reader alone would take all but the last as numbers
+    bad = ["1e3", "NaN", "12d", "Infinity", "0x1p3"]
+    src = _write(f"{scratch_dir}/p.csv", "id,amount\n1, 7.5 \n2,\n" + "".join(f"3,{t}\n" for t in bad))
+    schema = StructType([StructField("id", LongType()), StructField("amount", DoubleType())])
+    kept, corrupt = parse_typed_csv(spark, src, schema, plain=("amount",))
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, 7.5), (2, None)]
+    assert sorted(r[0] for r in corrupt.collect()) == sorted(f"3,{t}" for t in bad)
+
+
 def test_load_table_modes(spark, scratch_dir):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS load_modes LOCATION '{scratch_dir}/db'")
     spec = catalog.TableSpec.from_obj(

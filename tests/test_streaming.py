@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from loanlens.streaming import incremental, ingest, payments
+from loanlens.streaming import applications, incremental, ingest, payments
 
 SCHEMA = (
     "SK_ID_PREV long, SK_ID_CURR long, NUM_INSTALMENT_VERSION double, NUM_INSTALMENT_NUMBER int, "
@@ -110,10 +112,9 @@ def test_ingest_loads_each_file_once(spark, scratch_dir):
 
 def test_incremental_mart_equals_full_and_repeat_is_noop(spark, scratch_dir):
     state = f"{scratch_dir}/state"
-    batches = [ROUND_ONE, ROUND_TWO]
-    for i, rows in enumerate(batches, start=1):
-        assert incremental.apply_batch(spark, spark.createDataFrame(rows, SCHEMA), i, state, buckets=4)
-    assert not incremental.apply_batch(spark, spark.createDataFrame(ROUND_TWO, SCHEMA), 2, state, buckets=4)
+    for i, rows in ((2, ROUND_TWO), (1, ROUND_ONE)):  # batches may come out of order
+        assert incremental.apply_batch(spark, spark.createDataFrame(rows, SCHEMA), i, state)
+    assert not incremental.apply_batch(spark, spark.createDataFrame(ROUND_TWO, SCHEMA), 2, state)
     got = {r.SK_ID_CURR: r.avg_days_late for r in incremental.lateness_mart(spark, state).collect()}
     all_rows = [r for r in ROUND_ONE + ROUND_TWO if r[1] is not None]
     want = {}
@@ -121,3 +122,22 @@ def test_incremental_mart_equals_full_and_repeat_is_noop(spark, scratch_dir):
         diffs = [r[5] - r[4] for r in all_rows if r[1] == cust and r[5] is not None]
         want[cust] = sum(diffs) / len(diffs) if diffs else None
     assert got == want
+
+
+def test_late_applications_count_for_written_days(spark, scratch_dir):
+    schema = "SK_ID_CURR long, NAME_CONTRACT_TYPE string, APPLICATION_TS timestamp_ntz"
+    arrived = f"{scratch_dir}/in"
+    for day, rows in enumerate([[(1, "Cash loans", _ts(400))], [(2, "Cash loans", _ts(0)), (None, "Cash loans", _ts(0))], [(3, None, _ts(0)), (4, "Cash loans", _ts(400, 5))]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(arrived)
+        applications.run_application_counts(spark, arrived, spark.read.parquet(arrived).schema, f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    got = {(r.day, r.NAME_CONTRACT_TYPE): r.applications for r in applications.application_counts_result(spark, f"{scratch_dir}/out").collect()}
+    assert got == {(_ts(400), "Cash loans"): 2, (_ts(0), "Cash loans"): 1, (_ts(0), None): 1}
+
+
+def test_ingest_refuses_columns_in_another_order(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/swapped")
+    with open(f"{scratch_dir}/swapped/a.csv", "w") as file:
+        file.write("amount,id\n5,1\n")
+    schema = spark.createDataFrame([], "id long, amount long").schema
+    with pytest.raises(StreamingQueryException):
+        ingest.ingest_new_files(spark, f"{scratch_dir}/swapped", schema, "x", f"{scratch_dir}/b", f"{scratch_dir}/c")
