@@ -97,7 +97,7 @@ def cc_balance_trend(cards: DataFrame, last_months: int = 6) -> DataFrame:
 
 
 def _dpd(snapshots: DataFrame, prefix: str) -> DataFrame:
-    return monthly_rows(snapshots).groupBy(F.col("SK_ID_CURR").cast("bigint").alias("SK_ID_CURR")).agg(
+    return snapshots.dropDuplicates([LOAN, MONTH]).groupBy(F.col("SK_ID_CURR").cast("bigint").alias("SK_ID_CURR")).agg(
         F.max("SK_DPD").cast("int").alias(f"{prefix}_max_dpd"),
         F.count(F.when(F.col("SK_DPD") > 0, 1)).alias(f"{prefix}_months_dpd"),
     )

@@ -41,22 +41,24 @@ def first_severe_month(balance: DataFrame, status: str = "5") -> DataFrame:
 def roll_rate_matrix(balance: DataFrame) -> DataFrame:
     """Transition counts between statuses of consecutive months of a credit.
 
-    Distinct (credit, month, status) triples are joined to the triples of
-    the next month of the same credit; the join key includes the month, so
-    each credit-month meets only its successor.
+    The distinct statuses of each credit-month (a handful at most) are kept
+    together, and a window looks one reported month ahead.
     """
-    triples = (
+    months = (
         balance.where(
             F.col("SK_ID_BUREAU").isNotNull() & F.col("MONTHS_BALANCE").isNotNull() & F.col("STATUS").isNotNull()
         )
-        .select("SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS")
-        .distinct()
-    )
-    src = triples.select("SK_ID_BUREAU", (F.col("MONTHS_BALANCE") + 1).alias("_month"), F.col("STATUS").alias("from_status"))
-    dst = triples.select("SK_ID_BUREAU", F.col("MONTHS_BALANCE").alias("_month"), F.col("STATUS").alias("to_status"))
-    counts = src.join(dst, ["SK_ID_BUREAU", "_month"], "inner").groupBy("from_status", "to_status").agg(
-        F.count(F.lit(1)).alias("transitions")
+        .groupBy("SK_ID_BUREAU", "MONTHS_BALANCE")
+        .agg(F.collect_set("STATUS").alias("_from"))
     )
+    order = Window.partitionBy("SK_ID_BUREAU").orderBy("MONTHS_BALANCE")
+    steps = months.select(
+        "_from",
+        F.lead("_from").over(order).alias("_to"),
+        (F.lead("MONTHS_BALANCE").over(order) - F.col("MONTHS_BALANCE")).alias("_gap"),
+    ).where(F.col("_gap") == 1)
+    pairs = steps.select(F.explode("_from").alias("from_status"), "_to").select("from_status", F.explode("_to").alias("to_status"))
+    counts = pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
     # the matrix has one row per status pair: a bounded table
     per_from = Window.partitionBy("from_status")
     return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(per_from))

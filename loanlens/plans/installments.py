@@ -55,21 +55,22 @@ def late_payment_share(installments: DataFrame) -> DataFrame:
 def late_payment_streak(installments: DataFrame) -> DataFrame:
     """Per loan: distinct instalments and the longest run of consecutive late instalments.
 
-    Gaps and islands: among late instalment numbers of a loan, number minus
-    its order is constant along a run of consecutive numbers.
+    Gaps and islands: a late instalment's number minus the late instalments so
+    far is constant along a run of consecutive numbers. The window's
+    partitioning by loan serves both counts. Rows without a loan id are no
+    loan of their own, so they have no streak.
     """
     # combined map-side per instalment first, so repeated rows never pile up in one task
-    per_instalment = installments.groupBy(LOAN, "NUM_INSTALMENT_NUMBER").agg(
-        F.max(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT")).alias("_late")
-    )
-    counts = per_instalment.groupBy(LOAN).agg(F.count(F.lit(1)).alias("instalments"))
-    order = Window.partitionBy(LOAN).orderBy("NUM_INSTALMENT_NUMBER")
-    late = per_instalment.where(F.col("_late")).withColumn(
-        "_island", F.col("NUM_INSTALMENT_NUMBER") - F.row_number().over(order)
-    )
-    runs = late.groupBy(LOAN, "_island").agg(F.count(F.lit(1)).alias("_run"))
-    longest = runs.groupBy(LOAN).agg(F.max("_run").alias("_longest"))
-    return counts.join(longest, LOAN, "left").select(
+    late = F.coalesce(F.max(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT")), F.lit(False))
+    per_instalment = installments.groupBy(LOAN, "NUM_INSTALMENT_NUMBER").agg(late.alias("_late"))
+    so_far = Window.partitionBy(LOAN).orderBy("NUM_INSTALMENT_NUMBER").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    island = F.when(F.col("_late"), F.col("NUM_INSTALMENT_NUMBER") - F.sum(F.col("_late").cast("int")).over(so_far))
+    runs = per_instalment.withColumn("_island", island).groupBy(LOAN, "_late", "_island").agg(F.count(F.lit(1)).alias("_run"))
+    counts = runs.groupBy(LOAN).agg(
+        F.sum("_run").alias("instalments"),
+        F.max(F.when(F.col("_late") & F.col(LOAN).isNotNull(), F.col("_run"))).alias("_longest"),
+    )
+    return counts.select(
         F.col(LOAN).cast("bigint").alias(LOAN),
         "instalments",
         F.coalesce(F.col("_longest"), F.lit(0)).cast("int").alias("longest_late_streak"),
@@ -175,7 +176,8 @@ def days_late_percentile(lateness: DataFrame) -> DataFrame:
     known = lateness.where(F.col("avg_days_late").isNotNull())
     ordered = with_position(known, [F.asc("avg_days_late"), F.asc("SK_ID_CURR")], "_pos")
     ranked = with_min_rank(ordered, "avg_days_late", "_pos", "_rank")
-    n = known.agg(F.count(F.lit(1))).scalar()
+    # positions have no gaps, so the last one is the number of customers
+    n = ordered.agg(F.max("_pos")).scalar()
     pct = F.when(n > 1, (F.col("_rank") - 1) / (n - 1)).otherwise(F.lit(0.0))
     return ranked.select("SK_ID_CURR", "avg_days_late", pct.cast("double").alias("pct_rank"))
 

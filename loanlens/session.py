@@ -17,7 +17,8 @@ def work_root(spark: SparkSession) -> str:
     Jobs that must write intermediate tables, checkpoints or models put them
     under this folder, which every executor can reach; nothing goes to a
     machine-local temporary folder. Only when the session names no
-    checkpoint folder is one set, under the session's warehouse location.
+    checkpoint folder is one set, under the session's warehouse location. On
+    a cluster that location must not be a local folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
@@ -26,6 +27,8 @@ def work_root(spark: SparkSession) -> str:
             warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
             if not warehouse:
                 raise WorkDirUnset("set spark.checkpoint.dir to a shared folder")
+            if warehouse.startswith("file:") and spark.sparkContext.master.split("[")[0] != "local":
+                raise WorkDirUnset("the warehouse is a local folder; set spark.checkpoint.dir to a shared one")
             found = f"{warehouse.rstrip('/')}/_loanlens_checkpoints"
         spark.sparkContext.setCheckpointDir(found)
         found = spark.sparkContext.getCheckpointDir() or found

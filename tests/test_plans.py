@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loanlens.plans import applications, installments, marts
+from loanlens.plans import applications, balances, bureau, installments, marts
 
 
 def _plan(df) -> str:
@@ -35,3 +35,21 @@ def test_latest_version_limits_before_shuffle(spark, sf001):
     df = applications.run_application_latest_version(spark, sf001)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("runner, scans, shuffles", [
+    (installments.run_late_payment_streak, 1, 2),
+    (bureau.run_roll_rate_matrix, 1, 4),
+    (balances.run_dpd_summary, 2, 4),
+])
+def test_scans_and_shuffles(spark, sf001, runner, scans, shuffles):
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in fixed}
+    try:
+        for key, value in fixed.items():
+            spark.conf.set(key, value)
+        plan = _plan(runner(spark, sf001))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert (plan.count("FileScan parquet"), plan.count("Exchange hashpartitioning")) == (scans, shuffles)
