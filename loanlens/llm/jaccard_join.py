@@ -251,21 +251,25 @@ def _central_pairs(shared: DataFrame) -> DataFrame:
 
 
 def _cross_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """All candidates between documents that are not in one group yet."""
+    """All candidates between documents that are not in one group yet.
+
+    Two sets that link have enough shingles left from each of their first
+    common ones on. Matches too far back in either prefix can't be among these,
+    so the join doesn't make them.
+    """
     same = Window.partitionBy("shingle")
     rows = _labelled(shared, groups).withColumns({"low": F.min("team").over(same), "high": F.max("team").over(same)}).where("low <> high")
     rows = rows.select("shingle", "node", "size", "team", F.floor(F.col("steps") / 16).alias("place"), (F.col("steps") % 16).alias("need"))
-    base = F.col("size") - F.ceil(F.col("size") * PERCENT / 100)
-    rows = rows.withColumn("level", F.greatest(F.col("place") + 1 - base, F.lit(1)))
-    a, b = (rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "team", "place", "need", "level"))) for side in "ab")
+    a, b = (rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "team", "place", "need"))) for side in "ab")
     sizes = 100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")
-    close = F.greatest("level_a", "level_b") <= F.least("need_a", "need_b")
+    need = F.least("need_a", "need_b")
+    early = _may_link(F.col("size_a"), F.col("size_b"), need, F.col("place_a"), F.col("place_b"))
     return (
         a.join(b, "shingle")
-        .where((F.col("team_a") < F.col("team_b")) & sizes)
-        .groupBy("node_a", "node_b", "size_a", "size_b", F.least("need_a", "need_b").alias("need"))
-        .agg(F.count("*").alias("shared"), F.sum(close.cast("int")).alias("matched"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
-        .where((F.col("matched") >= F.col("need")) & _may_link(*map(F.col, ("size_a", "size_b", "shared", "last_a", "last_b"))))
+        .where((F.col("team_a") < F.col("team_b")) & sizes & early)
+        .groupBy("node_a", "node_b", "size_a", "size_b", need.alias("need"))
+        .agg(F.count("*").alias("shared"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"))
+        .where((F.col("shared") >= F.col("need")) & _may_link(*map(F.col, ("size_a", "size_b", "shared", "last_a", "last_b"))))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
 
