@@ -14,23 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from loanlens.functions.columns import as_event_time, wall_clock
-from loanlens.streaming.runner import run_to_end
+from loanlens.functions.columns import as_event_time
+from loanlens.streaming.runner import run_to_end, state_partitions
 
 
 def _stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def _lateness_by_day() -> list:
-    diff = F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
-    return [
-        F.count(F.lit(1)).alias("payments"),
-        F.count(F.when(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT"), 1)).alias("late_payments"),
-        F.avg(diff).alias("avg_days_late"),
-    ]
-
-
 def run_daily_lateness(
     spark: SparkSession,
     source_dir: str,
@@ -41,44 +32,52 @@ def run_daily_lateness(
     files_per_batch: int = 1,
     shuffle_partitions: int | None = None,
 ):
-    """Daily payment lateness by event time (PAYMENT_TS), appended as days close.
+    """Daily payment lateness by event time (PAYMENT_TS), however late a record comes.
 
-    The watermark trails the latest payment time by 31 days, so a record
-    arriving up to 31 days after its payment still counts; a day's row is
-    appended once the watermark passes its end, and the state of closed
-    days is dropped.
+    Every micro-batch appends its own sums and counts per day, marked with
+    its number, so a row counts also for a day that was already written.
+    No state outlives a micro-batch; the watermark only tracks how far
+    event time has moved.
     """
     rows = (
         _stream(spark, source_dir, schema, files_per_batch)
         .where(F.col("PAYMENT_TS").isNotNull())
         .withColumn("_event", as_event_time(F.col("PAYMENT_TS")))
+        .withWatermark("_event", watermark)
     )
-    daily = (
-        rows.withWatermark("_event", watermark)
-        .groupBy(F.window("_event", "1 day").alias("w"))
-        .agg(*_lateness_by_day())
-        .select(wall_clock(F.col("w.start")).alias("day"), "payments", "late_payments", "avg_days_late")
-    )
-    return run_to_end(daily, output_dir, checkpoint_dir, shuffle_partitions=shuffle_partitions)
+    diff = F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(F.to_date("PAYMENT_TS").cast("timestamp_ntz").alias("day")).agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count(F.when(F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT"), 1)).alias("late_payments"),
+            F.sum(diff).alias("days_late"),
+            F.count(diff).alias("paid"),
+        )
+        sums.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(output_dir)
+
+    with state_partitions(spark, shuffle_partitions):
+        query = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+        query.awaitTermination()
+    return query
 
 
-def daily_lateness_result(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
-    """Closed days from the stream's output plus the days still open at stream end.
+def daily_lateness_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Lateness per day over all micro-batches.
 
-    Days close in time order, so the open ones are exactly those after the
-    last appended day; they are computed in batch from the source rows of
-    those days only (a filter on PAYMENT_TS that the Parquet scan uses to
-    skip data), giving every day's final row once the stream has ended.
+    A micro-batch that was repeated after a stop has written the same days
+    again; one row of each counts.
     """
-    closed = spark.read.parquet(output_dir)
-    last_closed = closed.agg(F.max("day")).scalar()
-    tail = spark.read.parquet(source_dir).where(F.col("PAYMENT_TS").isNotNull())
-    tail = tail.where(
-        F.col("PAYMENT_TS") >= F.coalesce(F.timestamp_add("DAY", F.lit(1), last_closed), F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'"))
+    return (
+        spark.read.parquet(output_dir)
+        .dropDuplicates(["batch_id", "day"])
+        .groupBy("day")
+        .agg(
+            F.sum("payments").alias("payments"),
+            F.sum("late_payments").alias("late_payments"),
+            F.try_divide(F.sum("days_late"), F.sum("paid")).alias("avg_days_late"),
+        )
     )
-    day = F.to_date(F.col("PAYMENT_TS")).cast("timestamp_ntz")
-    still_open = tail.groupBy(day.alias("day")).agg(*_lateness_by_day())
-    return closed.select("day", "payments", "late_payments", "avg_days_late").unionByName(still_open)
 
 
 def run_payment_dedup(

@@ -81,7 +81,7 @@ def test_daily_lateness_counts_every_day_once(spark, scratch_dir):
     payments.run_daily_lateness(spark, source, schema, out, ckpt)
     _deliver(spark, ROUND_TWO, scratch_dir, "b", 1_700_000_100)
     payments.run_daily_lateness(spark, source, schema, out, ckpt)
-    got = {r.day: (r.payments, r.late_payments) for r in payments.daily_lateness_result(spark, source, out).collect()}
+    got = {r.day: (r.payments, r.late_payments) for r in payments.daily_lateness_result(spark, out).collect()}
     rows = [r for r in ROUND_ONE + ROUND_TWO if r[8] is not None]
     want = {}
     for r in rows:
@@ -89,7 +89,26 @@ def test_daily_lateness_counts_every_day_once(spark, scratch_dir):
         n, late = want.get(day, (0, 0))
         want[day] = (n + 1, late + (1 if r[5] > r[4] else 0))
     assert got == want
-    assert spark.read.parquet(out).count() < len(want)  # the last days were still open at stream end
+
+
+def test_late_payments_count_for_written_days(spark, scratch_dir):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    out, ckpt = f"{scratch_dir}/daily", f"{scratch_dir}/ckpt"
+    # Payment rows made up for the test: day 0 gets rows before and long after day 400.
+    files = [
+        [_row(1, 1, 1, -9.0, -5.0, _ts(0), _ts(0))],
+        [_row(1, 1, 2, -9.0, -9.0, _ts(400), _ts(400))],
+        [_row(1, 1, 3, -9.0, -10.0, _ts(401), _ts(401))],
+        [_row(1, 1, 4, -9.0, -7.0, _ts(0, 5), _ts(402)), _row(1, 1, 5, -9.0, None, _ts(2), _ts(402))],
+    ]
+    for i, rows in enumerate(files):
+        source = _deliver(spark, rows, scratch_dir, f"f{i}", 1_700_000_000 + i)
+        payments.run_daily_lateness(spark, source, schema, out, ckpt)
+    want = {(_ts(0), 2, 2, 3.0), (_ts(400), 1, 0, 0.0), (_ts(401), 1, 0, -1.0), (_ts(2), 1, 0, None)}
+    assert {tuple(r) for r in payments.daily_lateness_result(spark, out).collect()} == want
+    last = spark.read.parquet(out).where("batch_id = 3")
+    last.localCheckpoint().write.mode("append").parquet(out)  # as if the last micro-batch ran again after a stop
+    assert {tuple(r) for r in payments.daily_lateness_result(spark, out).collect()} == want
 
 
 def test_ingest_loads_each_file_once(spark, scratch_dir):
