@@ -1,6 +1,7 @@
 """Tool calls of chats: linked to their results, ordered, checked and serialised.
 
-Calls and results meet in a join on conversation and call id. Arguments are
+Calls and results meet by conversation and call id; where a chat uses an id
+again, a result belongs to the latest call before it. Arguments are
 checked against the tool's JSON schema. A string argument ``$id`` stands for
 the result of another call, which must come first; where the order of turns
 doesn't already respect that, calls are ranked by how long a chain of results
@@ -15,11 +16,12 @@ from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.session import checkpointed
 
+KEY = ["conv_id", "call_id", "number"]
 KINDS = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 
 
@@ -91,79 +93,144 @@ def _checked(schemas: dict[str, dict[str, Any]]):
         for batch in batches:
             out: dict[str, list] = {"message": [], "problem": [], "needs": []}
             for row in batch.to_pylist():
-                value, found = (None, "call: missing") if row["n_calls"] is None else _read(row["name"], row["arguments"], schemas)
+                value, found = _read(row["name"], row["arguments"], schemas) if row["called"] else (None, None if row["n_calls"] else "call: missing")
                 if found is None and row["n_calls"] > 1:
                     found = "call: repeated id"
                 if found is None and row["n_results"] != 1:
-                    found = "result: missing" if row["n_results"] is None else "result: repeated"
+                    found = "result: repeated" if row["n_results"] else "result: missing"
                 call = {"arguments": value, "id": row["call_id"], "name": row["name"]}
                 out["message"].append(canonical({"call": call, "result": row["content"]}))
                 out["problem"].append(found)
                 out["needs"].append(sorted(references(value)))
             types = {"message": pa.string(), "problem": pa.string(), "needs": pa.list_(pa.string())}
-            yield pa.RecordBatch.from_arrays([*batch.select(["conv_id", "call_id", "turn"]).columns, *(pa.array(out[c], types[c]) for c in out)], ["conv_id", "call_id", "turn", *out])
+            yield pa.RecordBatch.from_arrays([*batch.select([*KEY, "turn"]).columns, *(pa.array(out[c], types[c]) for c in out)], [*KEY, "turn", *out])
 
     return run
 
 
-def _waits(calls: DataFrame) -> DataFrame:
-    """Length of the chain of results that each call of a disordered conversation waits for.
+def _paired(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Every different call and result once, each call beside its result.
 
-    Calls in a circle, or behind one, get no row.
+    The results from one call of an id up to the next belong to that call;
+    those before the first call belong to the first. Several calls of one turn
+    share their results in order. What is left over gets a row of its own.
     """
-    key = ["conv_id", "call_id"]
-    needs = calls.select(*key, "turn", F.explode("needs").alias("need"))
-    known = calls.select("conv_id", F.col("call_id").alias("need"), F.col("turn").alias("need_turn"))
-    needs = needs.join(known, ["conv_id", "need"])
-    disordered = needs.where("not coalesce(need_turn < turn, false)").select("conv_id").distinct()
-    needs = checkpointed(needs.join(disordered, "conv_id", "left_semi").select(*key, "need"))
-    calls = calls.join(disordered, "conv_id", "left_semi").select(*key)
-    ranked = done = checkpointed(calls.join(needs, key, "left_anti").withColumn("waits", F.lit(0)))
-    open_needs = needs
+    text = lambda name: F.col(name).cast("string").alias(name)
+    none = lambda name: F.lit(None).cast("string").alias(name)
+    asked = calls.select("conv_id", text("call_id"), "turn", F.lit(False).alias("given"), text("name"), text("arguments"), none("content"))
+    given = results.select("conv_id", text("call_id"), "turn", F.lit(True).alias("given"), none("name"), none("arguments"), text("content"))
+    of_id = Window.partitionBy("conv_id", "call_id")
+    order = ["turn", "given", "name", "arguments", "content"]
+    rows = asked.union(given).where("conv_id is not null and call_id is not null")
+    once = rows.withColumn("repeat", F.row_number().over(of_id.orderBy(*order)) > F.rank().over(of_id.orderBy(*order))).where("not repeat")
+    call_turn = F.when(~F.col("given"), F.col("turn"))
+    since = F.coalesce(F.max(call_turn).over(of_id.orderBy("turn")), F.min(call_turn).over(of_id))
+    of_turn = Window.partitionBy("conv_id", "call_id", "since")
+    placed = once.withColumn("since", since).select(
+        "*",
+        F.row_number().over(Window.partitionBy("conv_id", "call_id", "since", "given").orderBy(F.coalesce(F.col("turn") < F.col("since"), F.lit(False)), *order)).alias("place"),
+        F.count_if(~F.col("given")).over(of_turn).alias("n_calls"),
+        F.count_if("given").over(of_turn).alias("n_results"),
+    )
+    pairs = placed.groupBy("conv_id", "call_id", "since", "place").agg(
+        F.max(F.when(~F.col("given"), F.struct("turn", "name", "arguments"))).alias("call"),
+        F.max(F.when(F.col("given"), F.struct("turn", "content"))).alias("result"),
+        F.max("n_calls").alias("n_calls"),
+        F.max("n_results").alias("n_results"),
+    )
+    return pairs.select(
+        "conv_id",
+        "call_id",
+        F.row_number().over(of_id.orderBy("since", "place")).alias("number"),
+        F.when(F.col("call").isNotNull(), F.col("call.turn")).otherwise(F.col("result.turn")).alias("turn"),
+        F.col("call").isNotNull().alias("called"),
+        "call.name",
+        "call.arguments",
+        "result.content",
+        "n_calls",
+        "n_results",
+    )
+
+
+def _needs(calls: DataFrame) -> DataFrame:
+    """For each reference, the latest call of that id in an earlier turn, else the first one."""
+    nobody = F.lit(None).cast(calls.schema["number"].dataType)
+    known = calls.select("conv_id", F.col("call_id").alias("need"), "turn", F.lit(True).alias("known"), F.col("number").alias("need_number"), F.lit(None).cast("string").alias("call_id"), nobody.alias("number"))
+    asking = calls.select("conv_id", F.explode("needs").alias("need"), "turn", F.lit(False).alias("known"), nobody.alias("need_number"), "call_id", "number")
+    of_id = Window.partitionBy("conv_id", "need")
+    call = F.when(F.col("known"), F.struct("turn", "need_number"))
+    used = F.coalesce(F.max(call).over(of_id.orderBy("turn", "known")), F.min(call).over(of_id))
+    found = known.union(asking).withColumn("used", used).where("not known and used is not null")
+    return found.select(*KEY, "turn", "need", F.col("used.need_number").alias("need_number"), F.col("used.turn").alias("need_turn"))
+
+
+def _ranked(links: pa.Table) -> pa.Table:
+    """The calls of one conversation with the length of the chain that each waits for."""
+    open_needs: dict[tuple, int] = {}
+    users: dict[tuple, list[tuple]] = {}
+    for call_id, number, need, need_number in zip(*(links[c].to_pylist() for c in ("call_id", "number", "need", "need_number"))):
+        call = (call_id, number)
+        open_needs.setdefault(call, 0)
+        if need is not None:
+            open_needs[call] += 1
+            users.setdefault((need, need_number), []).append(call)
+    waits: dict[tuple, int] = {}
+    done = [call for call, n in open_needs.items() if n == 0]
     step = 0
-    while not done.isEmpty():
+    while done:
+        waits |= dict.fromkeys(done, step)
         step += 1
-        met = done.select("conv_id", F.col("call_id").alias("need"))
-        left = checkpointed(open_needs.join(met, ["conv_id", "need"], "left_anti").select(*key, "need"))
-        done = checkpointed(open_needs.select(*key).distinct().join(left, key, "left_anti").withColumn("waits", F.lit(step)))
-        open_needs = left
-        ranked = ranked.union(done)
-    return ranked.join(disordered, "conv_id", "left_semi")
+        met = [user for call in done for user in users.get(call, [])]
+        done = []
+        for user in met:
+            open_needs[user] -= 1
+            if open_needs[user] == 0:
+                done.append(user)
+    ids = links["conv_id"].slice(0, 1).to_pylist() * len(open_needs)
+    columns = [ids, [c for c, _ in open_needs], [n for _, n in open_needs], [waits.get(call) for call in open_needs], [call not in waits for call in open_needs]]
+    types = [links["conv_id"].type, pa.string(), pa.int32(), pa.int32(), pa.bool_()]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], [*KEY, "waits", "circle"])
+
+
+def _waits(calls: DataFrame) -> DataFrame:
+    """Length of the chain of results that each call of a disordered conversation waits for.
+
+    It is null for calls in a circle, or behind one. Only ids are brought
+    together by conversation, no texts.
+    """
+    late = ~F.coalesce(F.col("need_turn") < F.col("turn"), F.lit(False))
+    needs = _needs(calls).select(*KEY, "need", "need_number", late.alias("late"))
+    alone = calls.select(*KEY, F.lit(None).cast("string").alias("need"), F.lit(None).cast("int").alias("need_number"), F.lit(False).alias("late"))
+    links = alone.union(needs).withColumn("disordered", F.bool_or("late").over(Window.partitionBy("conv_id"))).where("disordered")
+    return links.groupBy("conv_id").applyInArrow(_ranked, f"conv_id {dict(calls.dtypes)['conv_id']}, call_id string, number int, waits int, circle boolean")
 
 
 def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict[str, Any]]) -> DataFrame:
-    """One row per conversation and call id, with call and result as canonical JSON.
+    """One row per call, with call and result as canonical JSON.
 
     ``calls`` has ``conv_id``, ``call_id``, ``turn``, ``name`` and
-    ``arguments`` (JSON text); ``results`` has ``conv_id``, ``call_id`` and
-    ``content``. Returns these ids, ``turn``, ``waits``, ``message`` and
-    ``problem`` (null for a sound pair). Within a conversation, the order by
-    ``waits``, ``turn`` and ``call_id`` puts every call after those whose
-    results it uses. ``waits`` is null for calls that wait for themselves.
-    If an id comes several times, its first call and least result count and
-    the row says so. Rows without a conversation or call id are left out.
+    ``arguments`` (JSON text); ``results`` has ``conv_id``, ``call_id``,
+    ``turn`` and ``content``. Returns the ids, ``number``, ``turn``, ``waits``,
+    ``message`` and ``problem`` (null for a sound pair). ``number`` counts the
+    calls of an id from 1, by turn; only rows equal in every column count as
+    one. Calls without a result and results without a call have rows too.
+    Within a conversation, the order by ``waits``, ``turn``, ``call_id`` and
+    ``number`` puts every call after those whose results it uses. ``waits`` is
+    null for calls that wait for themselves. If several calls of a turn share
+    an id, or a call has several results, the rows say so. Rows without a
+    conversation or call id are left out.
     """
-    key = ["conv_id", "call_id"]
-    with_ids = "conv_id is not null and call_id is not null"
-    first = F.min(F.struct(F.col("turn"), F.col("name").cast("string").alias("name"), F.col("arguments").cast("string").alias("arguments"))).alias("call")
-    asked = calls.withColumn("call_id", F.col("call_id").cast("string")).where(with_ids).groupBy(*key).agg(first, F.count("*").alias("n_calls"))
-    given = (
-        results.withColumn("call_id", F.col("call_id").cast("string")).where(with_ids).groupBy(*key)
-        .agg(F.min(F.col("content").cast("string")).alias("content"), F.count("*").alias("n_results"))
-    )
-    pairs = asked.hint("shuffle_hash").join(given, key, "full_outer").select(*key, "call.*", "n_calls", "content", "n_results")
+    pairs = _paired(calls, results)
     kinds = dict(pairs.dtypes)
     checked = checkpointed(
-        pairs.mapInArrow(_checked(schemas), f"conv_id {kinds['conv_id']}, call_id string, turn {kinds['turn']}, message string, problem string, needs array<string>")
+        pairs.mapInArrow(_checked(schemas), f"conv_id {kinds['conv_id']}, call_id string, number int, turn {kinds['turn']}, message string, problem string, needs array<string>")
     )
-    waits = _waits(checked)
-    disordered = waits.select("conv_id").distinct().withColumn("disordered", F.lit(True))
-    rows = checked.join(waits, key, "left").join(disordered, "conv_id", "left")
-    circle = F.col("waits").isNull() & F.col("disordered")
+    rows = checked.join(_waits(checked), KEY, "left")
+    circle = F.coalesce("circle", F.lit(False))
     return rows.select(
-        *key,
+        *KEY,
         "turn",
-        F.when(~F.coalesce(circle, F.lit(False)), F.coalesce("waits", F.lit(0))).alias("waits"),
+        F.when(~circle, F.coalesce("waits", F.lit(0))).alias("waits"),
         "message",
         F.when(circle, F.coalesce("problem", F.lit("arguments: circular reference"))).otherwise(F.col("problem")).alias("problem"),
     )
