@@ -287,18 +287,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group, with all their columns.
+    """One document of each group of near copies, with all its columns.
 
-    Texts without words stay. Of rows that share an id and a text, or have no
-    id and no neighbour with one, all stay.
+    It is the one with the smallest id; rows without an id come last, and a
+    hash of the text decides between equal ids. Texts without words stay. Rows
+    equal in id and text are one document and stay or go together.
     """
     rows, (owner, mark) = _grouped(docs, id_col, text_col)
-    gone = rows.where("doc_id <> component_id or (doc_id is null and component_id is not null)").select(
+    gone = rows.where(~F.col("alone") & ~_rank().eqNullSafe(F.col("kept"))).select(
         F.col("owner").alias("_gone_owner"), F.col("mark").alias("_gone_mark")
     )
     return docs.join(gone.distinct(), (owner == F.col("_gone_owner")) & (mark == F.col("_gone_mark")), "left_anti")
 
 
+def _rank() -> Column:
+    """What a document's place in its group goes by."""
+    return F.struct(F.col("doc_id").isNull(), "doc_id", "mark")
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, tuple[Column, Column]]:
     """Rows with their component, and the columns that find them again in ``docs``."""
     doc_id, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
@@ -312,6 +318,6 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, tu
     links = links.union(linked(_cross_pairs(shared, components(links)), texts, profiles))
     groups = components(links)
     labelled = _labelled(profiles, groups).withColumn("alone", F.col("n_shingles") == 0)
-    lowest = labelled.where("not alone").groupBy("team").agg(F.min("doc_id").alias("component_id"))
+    lowest = labelled.where("not alone").groupBy("team").agg(F.min("doc_id").alias("component_id"), F.min(_rank()).alias("kept"))
     component = F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("component_id"))
     return labelled.join(lowest, "team", "left").withColumn("component_id", component), source

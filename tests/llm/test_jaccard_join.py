@@ -74,6 +74,17 @@ def test_components_match_all_pairs(spark, small_batches):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    # Texts made up for the test: four groups of near copies, told apart by their first letter.
+    def copies(letter, ids):
+        return [(i, " ".join([*(f"{letter}{k}" for k in range(60)), f"end{n}"])) for n, i in enumerate(ids)]
+
+    rows = copies("a", [None, None, None]) + copies("b", [5, 5, 9]) + copies("c", [None, 7, 8]) + copies("d", [None]) + [(None, ""), (None, None)]
+    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.text or "-")[0], r.doc_id) for r in kept if r.text) == [("a", None), ("b", 5), ("c", 7), ("d", None)]
+    assert len(kept) == 6
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(1, 200).selectExpr("id AS x", "id - 1 AS y").union(spark.createDataFrame([(500, 501), (501, 500), (7, 7)], "x long, y long"))
     got = {r.node: r.component for r in components(links).collect()}
