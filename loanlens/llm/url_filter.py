@@ -43,9 +43,9 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def symbols(host: Column, path: Column) -> Column:
-    """Host and path in the model's alphabet, with two start marks and an end mark."""
-    plain = F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]", "0")
+def symbols(url: Column) -> Column:
+    """The whole URL in the model's alphabet, with two start marks and an end mark."""
+    plain = F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), "[0-9]", "0")
     return F.concat(F.lit("^^"), F.regexp_replace(plain, r"[^a-z0./_%~-]", "?"), F.lit("$"))
 
 
@@ -106,16 +106,16 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id"
     ``rules`` maps ``host/path-start`` to ``allow`` or ``block``. Returns
     ``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``
     and ``score``, the mean log-likelihood difference per symbol. A null URL
-    or one without ``://`` has an empty host and path and is judged by score.
+    or one without ``://`` has an empty host and path and is judged by score,
+    which takes in the whole URL, its query and fragment too.
     """
     url = F.col(url_col).cast("string")
-    rows = pages.select(F.col(id_col).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
+    rows = pages.select(F.col(id_col).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"), symbols(url).alias("text"))
     ruling = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else None
     rows = rows.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     rows = rows.withColumns(
         {
             "ruling": ruling[F.col("rule")] if ruling is not None else F.lit(None).cast("string"),
-            "text": symbols(F.col("host"), F.col("path")),
             "row": F.monotonically_increasing_id(),
         }
     )

@@ -31,3 +31,13 @@ def test_rules_and_model(spark):
             assert got[i].verdict == ("allow" if "reading" in url else "block")
     assert judged_urls(pages.limit(0), RULES).count() == 0
     assert {r.verdict for r in judged_urls(pages, {}).collect()} == {"allow"}
+
+
+def test_score_reads_the_whole_url(spark):
+    # URLs made up for the test: the query alone tells good from bad.
+    taught = [f"https://{host}.org/p?{word}={i}" for i in range(40) for host, word in (("good", "paper"), ("bad", "casino"))]
+    asked = ["https://new.net/p?paper=1", "https://new.net/p?casino=1", "new.net/p?paper=1", "new.net/p?casino=1"]
+    pages = spark.createDataFrame(list(enumerate(taught + asked)), "page_id long, url string")
+    rows = judged_urls(pages, {"good.org": "allow", "bad.org": "block"}).where(f"page_id >= {len(taught)}").collect()
+    score = {r.page_id - len(taught): r.score for r in rows}
+    assert score[0] > score[1] and score[2] > score[3]
