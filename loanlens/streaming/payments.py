@@ -7,8 +7,9 @@ and restart resumes from the checkpoint without double counting.
 
 from __future__ import annotations
 
-from typing import Iterator
+from typing import Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -106,6 +107,15 @@ def run_payment_dedup(
     return run_to_end(unique, output_dir, checkpoint_dir, shuffle_partitions=shuffle_partitions)
 
 
+def earliest(batches: Iterable[pd.Series], n: int) -> tuple[pd.Series, int]:
+    """The ``n`` earliest times in order and the count of all, holding one batch at a time."""
+    kept, count = pd.Series(dtype="datetime64[ns]"), 0
+    for times in batches:
+        count += len(times)
+        kept = (pd.concat([kept, times]) if len(kept) else times).sort_values().head(n).copy()
+    return kept.reset_index(drop=True), count
+
+
 def run_late_alerts(
     spark: SparkSession,
     source_dir: str,
@@ -125,16 +135,14 @@ def run_late_alerts(
     """
 
     def count_and_alert(key, batches: Iterator, state):
-        import pandas as pd
-
         seen, alerted = state.get if state.exists else (0, False)
-        times = pd.concat([b["RECEIVED_TS"] for b in batches], ignore_index=True).sort_values(ignore_index=True)
-        if not alerted and seen + len(times) >= nth:
+        times, count = earliest((b["RECEIVED_TS"] for b in batches), nth)
+        if not alerted and seen + count >= nth:
             alert_ts = times.iloc[nth - seen - 1]
             state.update((nth, True))
             yield pd.DataFrame({"SK_ID_CURR": [key[0]], "alert_ts": [alert_ts]})
         elif not alerted:
-            state.update((seen + len(times), False))
+            state.update((seen + count, False))
 
     rows = _stream(spark, source_dir, schema, files_per_batch)
     late = rows.where(

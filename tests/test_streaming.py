@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import weakref
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -64,6 +66,21 @@ def test_late_alerts_fire_once_across_restarts(spark, scratch_dir):
     assert rows == {1: _ts(3, 5), 2: _ts(40, 1)}
 
 
+def test_earliest_times_hold_one_batch_at_a_time():
+    batches = []
+
+    def feed():
+        for i in range(10):
+            batch = pd.Series([_ts(20 - i), _ts(30 + i)])
+            batches.append(weakref.ref(batch))
+            yield batch
+            del batch
+            assert sum(b() is not None for b in batches) <= 1
+
+    times, count = payments.earliest(feed(), 3)
+    assert (list(times), count) == ([_ts(11), _ts(12), _ts(13)], 20)
+
+
 def test_dedup_keeps_each_record_once(spark, scratch_dir):
     schema = spark.createDataFrame([], SCHEMA).schema
     source = _deliver(spark, ROUND_ONE, scratch_dir, "a", 1_700_000_000)
