@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loanlens.llm import decontamination, exact_dedup, jaccard_join, quality, repeated_passages, sentencepiece_codec, token_files, toxicity, url_filter
+from loanlens.llm import decontamination, exact_dedup, jaccard_join, product_search, quality, repeated_passages, sentencepiece_codec, token_files, toxicity, url_filter
 from loanlens.session import read_table
 
 
@@ -64,3 +65,8 @@ def run_sentencepiece(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of each document without passages of earlier ones."""
     return repeated_passages.repeat_digest(read_table(spark, sf_dir, "documents"))
+
+
+def run_product_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth one."""
+    return product_search.largest_products(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
