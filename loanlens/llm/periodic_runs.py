@@ -124,8 +124,30 @@ def squares(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     return both // count, both % count
 
 
-def runs_of(symbols: np.ndarray, starts: np.ndarray, least: int, shortest: int) -> np.ndarray:
-    """Start, length and smallest period of every run, in order of start; texts begin at ``starts``."""
+def frequent_stretches(symbols: np.ndarray, least: int, shortest: int) -> np.ndarray:
+    """Places of all words that can be part of a run, and one place after each stretch of them.
+
+    Each word of a run occurs ``least`` times or more, as do its neighbours in the run.
+    """
+    _, which, counts = np.unique(symbols, return_inverse=True, return_counts=True)
+    often = np.concatenate([[False], counts[which] >= least, [False]])
+    edges = np.flatnonzero(often[1:] != often[:-1])
+    begins, ends = edges[::2], edges[1::2]
+    whole = ends - begins >= max(shortest, least)
+    sizes = (ends - begins + 1)[whole]
+    done = np.cumsum(sizes)
+    return np.repeat(begins[whole] - done + sizes, sizes) + np.arange(done[-1] if len(done) else 0)
+
+
+def runs_of(symbols: np.ndarray, least: int, shortest: int) -> np.ndarray:
+    """Start, length and smallest period of every run, in order of start."""
+    places = frequent_stretches(symbols, least, shortest)
+    if not len(places):
+        return np.zeros((0, 3), np.int64)
+    symbols = symbols[places]
+    starts = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    lasts = np.append(starts[1:], len(places)) - 1
+    symbols[lasts] = symbols.max() + 1 + np.arange(len(lasts))
     found, ended = [], {}
     for end, period in zip(*(part.tolist() for part in squares(symbols, least))):
         longer = ended.setdefault(end, [])
@@ -142,7 +164,7 @@ def runs_of(symbols: np.ndarray, starts: np.ndarray, least: int, shortest: int)
             begin, step = low, 2 * step
         longer.append((begin, period))
         if end - begin >= shortest:
-            found.append((begin, end - begin, period))
+            found.append((int(places[begin]), end - begin, period))
     return np.array(sorted(found), np.int64).reshape(-1, 3)
 
 
@@ -171,7 +193,7 @@ def _found(least: int, shortest: int):
                 symbols[np.arange(len(codes)) + text] = codes.indices.to_numpy() + text * (count + 1)
                 starts = np.cumsum(sizes + 1) - sizes - 1
                 symbols[starts + sizes] = np.arange(len(texts)) * (count + 1) + count
-                runs = runs_of(symbols, starts, least, shortest)
+                runs = runs_of(symbols, least, shortest)
                 owner = np.searchsorted(starts, runs[:, 0], "right") - 1
                 runs[:, 0] -= starts[owner]
                 kept = []
