@@ -89,3 +89,31 @@ def followed_within(
     marked = subjects.join(same, [key, "_bucket"], "left").join(nxt, [key, "_bucket"], "left")
     followed = (F.col("_last") > F.col(ts)) | (F.col("_first") <= F.col(ts) + F.lit(horizon_us))
     return marked.withColumn("followed", F.coalesce(followed, F.lit(False))).drop("_bucket", "_last", "_first")
+
+
+def sums_before(points: DataFrame, events: DataFrame, key: str, ts: str, weights: list[str], bucket_us: int = 30 * DAY_US) -> DataFrame:
+    """The rows of ``points``, each with every weight summed over the strictly earlier events of its key.
+
+    Points and events go into one timeline per key, cut into buckets of time.
+    A window inside each bucket covers the events just before a point. All
+    earlier buckets come in as one row each, so a key with a large share of
+    the events is spread over as many tasks as it has buckets. ``ts`` is in
+    microseconds. A sum over nothing is 0, and NULL weights count as nothing.
+    """
+    asked = points.withColumn("_asks", F.lit(True))
+    timeline = events.select(key, ts, *weights).unionByName(asked, allowMissingColumns=True)
+    timeline = timeline.where(F.col(key).isNotNull() & F.col(ts).isNotNull() | F.col("_asks"))
+    timeline = timeline.withColumn("_bucket", F.floor(F.col(ts) / F.lit(bucket_us)).cast("long"))
+    bucket = Window.partitionBy(key, "_bucket")
+    inside = bucket.orderBy(ts)
+    earlier = inside.rangeBetween(Window.unboundedPreceding, -1)
+    ranked = timeline.withColumns(
+        {"_one": F.row_number().over(inside) == 1}
+        | {f"_in_{w}": F.sum(w).over(earlier) for w in weights}
+        | {f"_all_{w}": F.sum(w).over(bucket) for w in weights}
+    )
+    before = Window.partitionBy(key).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
+    passed = {w: F.sum(F.when(F.col("_one"), F.col(f"_all_{w}"))).over(before) for w in weights}
+    zero = F.lit(0)
+    summed = ranked.where("_asks or _one").withColumns({w: F.coalesce(passed[w], zero) + F.coalesce(f"_in_{w}", zero) for w in weights})
+    return summed.where("_asks").select(*points.columns, *weights)

@@ -1,6 +1,6 @@
 """Query runners under test, by query name (runners take (spark, root))."""
 
-from loanlens.plans import applicants, applications, balances, bureau, installments, marts, quality
+from loanlens.plans import applicants, applications, arrears, balances, bureau, installments, marts, point_in_time, quality
 
 RUNNERS = {
     "bureau_agg": marts.run_bureau_agg,
@@ -60,5 +60,9 @@ RUNNERS.update(
         "orphan_report": quality.run_orphan_report,
         "feed_dedup": quality.run_feed_dedup,
         "required_key_quarantine": quality.run_required_key_quarantine,
+        "point_in_time_features": point_in_time.run_point_in_time_features,
+        "payment_waterfall": arrears.run_payment_waterfall,
+        "portfolio_arrears_history": arrears.run_portfolio_arrears_history,
+        "cohort_roll_forward": arrears.run_cohort_roll_forward,
     }
 )
