@@ -51,3 +51,21 @@ def rule_file_text(bronze_root: str, silver_root: str) -> str:
             }
         )
     return json.dumps(objs, indent=2)
+
+
+NUMBER_TEXT = "number text"
+
+
+def declared_columns(source_name: str) -> dict[str, str]:
+    """Declared columns and types of a feed.
+
+    ``number text`` is an amount that arrives as free text: bronze keeps the
+    text, and silver makes it a double where it is a plain decimal number.
+    """
+    return json.loads(resources.files(__package__).joinpath("feed_schemas.json").read_text())[source_name]
+
+
+def landing_schemas() -> dict[str, str]:
+    """The schema in which each feed lands in bronze."""
+    types = {name: declared_columns(name) for name in FEEDS}
+    return {name: ", ".join(f"`{c}` {'string' if t == NUMBER_TEXT else t}" for c, t in columns.items()) for name, columns in types.items()}

@@ -22,6 +22,7 @@ from loanlens.plans.marts import MARTS, build_marts, inst_late_avg
 from loanlens.session import checkpointed, has_data_files
 from loanlens.sources.catalog import create_external_table, create_external_view
 from loanlens.sources.files import append_parquet, check_append_compatible, read_csv_feed, read_json_config
+from loanlens.sources.stored import StoredTable, read_stored
 from loanlens.streaming.ingest import ingest_new_files
 
 
@@ -57,23 +58,33 @@ def read_rule_file(spark: SparkSession, path: str) -> list[CleanRules]:
 _BRONZE_SUMMARY = "source string, files bigint, rows_written bigint"
 
 
-def ingest_feed(spark: SparkSession, spec: SourceSpec, ingested_at: dt.datetime, schema=None) -> DataFrame:
+def ingest_feed(
+    spark: SparkSession, spec: SourceSpec, ingested_at: dt.datetime, schema=None, stored: bool = False, note: str | None = None
+) -> DataFrame:
     """Land one feed: CSV scan, lineage columns, schema check, Parquet append.
 
-    Returns this run's rows of the feed in bronze (found by its ingestion
-    time), from which the summary is computed.
+    With ``stored``, bronze is a :class:`StoredTable`: rows appear in one step,
+    together with ``note``. Returns this run's rows of the feed in bronze (found
+    by its ingestion time), from which the summary is computed.
     """
     landed = add_lineage(read_csv_feed(spark, spec.input_path, schema), spec.source_name, ingested_at)
-    check_append_compatible(spark, landed, spec.output_path)
-    append_parquet(spark, landed, spec.output_path, check=False)
+    if stored:
+        StoredTable(spark, spec.output_path).append(landed, note)
+    else:
+        check_append_compatible(spark, landed, spec.output_path)
+        append_parquet(spark, landed, spec.output_path, check=False)
     stamp = F.lit(ingested_at).cast("timestamp")
-    return spark.read.parquet(spec.output_path).where(F.col("ingestion_timestamp") == stamp)
+    return read_stored(spark, spec.output_path).where(F.col("ingestion_timestamp") == stamp)
 
 
-def bronze_ingest(spark: SparkSession, manifest_path: str, schemas: Mapping[str, Any] | None = None) -> DataFrame:
+def bronze_ingest(
+    spark: SparkSession, manifest_path: str, schemas: Mapping[str, Any] | None = None, stored: bool = False
+) -> DataFrame:
     """Land every feed of a manifest into its append-only bronze folder.
 
-    Feeds run in manifest order; the first failure stops the job and feeds
+    ``schemas`` declares columns by feed name (``config.landing_schemas()`` for
+    the six credit feeds); other feeds land as described for
+    :func:`read_csv_feed`. Either way no value changes. Feeds run in manifest order; the first failure stops the job and feeds
     already written stay written. Returns one row per feed: source, files
     (distinct source files landed in this run) and rows_written.
     """
@@ -81,7 +92,7 @@ def bronze_ingest(spark: SparkSession, manifest_path: str, schemas: Mapping[str,
     parts = []
     for spec in read_manifest(spark, manifest_path):
         schema = (schemas or {}).get(spec.source_name)
-        written = ingest_feed(spark, spec, ingested_at, schema)
+        written = ingest_feed(spark, spec, ingested_at, schema, stored)
         parts.append(
             written.agg(
                 F.lit(spec.source_name).alias("source"),
@@ -107,8 +118,8 @@ def silver_refresh(spark: SparkSession, rules_path: str, parallelism: int = 4) -
     """
 
     def rebuild(rules: CleanRules) -> DataFrame:
-        clean(spark.read.parquet(rules.input_path), rules).write.mode("overwrite").parquet(rules.output_path)
-        rows_in = spark.read.parquet(rules.input_path).agg(F.count(F.lit(1))).scalar()
+        clean(read_stored(spark, rules.input_path), rules).write.mode("overwrite").parquet(rules.output_path)
+        rows_in = read_stored(spark, rules.input_path).agg(F.count(F.lit(1))).scalar()
         return spark.read.parquet(rules.output_path).agg(
             F.lit(rules.source_name).alias("source"), rows_in.alias("rows_in"), F.count(F.lit(1)).alias("rows_out")
         )
@@ -141,7 +152,7 @@ def gold_build(
         raise ValueError("mode must be 'overwrite' or 'append'")
 
     def silver(name: str) -> DataFrame:
-        return spark.read.parquet(f"{silver_root.rstrip('/')}/{name}")
+        return read_stored(spark, f"{silver_root.rstrip('/')}/{name}")
 
     lateness = checkpointed(inst_late_avg(silver("installments_payments")))
     marts = build_marts(silver, lateness)

@@ -17,19 +17,45 @@ class SchemaConflict(ValueError):
     """An append would mix incompatible column sets or types in one folder."""
 
 
+# Text that a number gives back as it was: no leading zeros or plus sign, and few enough digits.
+WHOLE_NUMBER = r"^(0|-?[1-9]\d{0,17})\z"
+DECIMAL_NUMBER = r"^(?=.{1,18}\z)-?(0|[1-9]\d*)(\.\d+)?([eE]-?\d{1,2})?\z"
+
+
 def read_csv_feed(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files with a header.
+    """Read CSV files with a header, without changing a value.
+
+    With a schema, columns are bound by name, whatever their order and letter
+    case. A missing column raises :class:`SchemaConflict`, and a field that
+    doesn't fit its declared type fails the job that reads it. Columns that the
+    schema doesn't list come last, as text. Without a schema, a column becomes a
+    number if every field in it is one and keeps its digits (an extra pass);
+    all others stay text, codes such as ``007`` and times included.
 
-    With a schema, headers are checked against it (``enforceSchema=false``),
-    so a file whose columns come in another order fails instead of being
-    read by position. Without one, types are inferred (an extra pass).
+    All files of a folder must have the same header.
     """
-    reader = spark.read.option("header", "true")
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    delivered = spark.read.option("header", "true").csv(path).columns
+    reader = spark.read.option("header", "true").option("enforceSchema", "false").option("mode", "FAILFAST")
+    if schema is None:
+        text = reader.schema(StructType([StructField(c, StringType()) for c in delivered])).csv(path)
+        return text.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in _number_types(text).items()])
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    missing = [f.name for f in declared.fields if f.name.lower() not in {c.lower() for c in delivered}]
+    if missing:
+        raise SchemaConflict(f"{path} lacks declared columns {missing}")
+    types = {f.name.lower(): f for f in declared.fields}
+    fields = [StructField(types[c.lower()].name, types[c.lower()].dataType) if c.lower() in types else StructField(c, StringType()) for c in delivered]
+    extra = [c for c in delivered if c.lower() not in types]
+    return reader.schema(StructType(fields)).csv(path).select(*[f"`{c}`" for c in [*declared.names, *extra]])
+
+
+def _number_types(text: DataFrame) -> dict[str, str]:
+    """For each text column, ``bigint`` or ``double`` if all its fields can be that unchanged, else ``string``."""
+    if not text.columns:
+        return {}
+    fits = [F.coalesce(F.every(F.coalesce(F.col(f"`{c}`").rlike(pattern), F.lit(True))), F.lit(False)) & (F.count(f"`{c}`") > 0) for c in text.columns for pattern in (WHOLE_NUMBER, DECIMAL_NUMBER)]
+    found = text.agg(*[fit.alias(f"c{i}") for i, fit in enumerate(fits)]).first()
+    return {c: "bigint" if found[2 * i] else "double" if found[2 * i + 1] else "string" for i, c in enumerate(text.columns)}
 
 
 def read_json_config(spark: SparkSession, path: str) -> Any:
@@ -54,6 +80,11 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
 
 
+def same_shape(one: StructType, other: StructType) -> bool:
+    """Whether two schemas have the same columns (in any letter case) and types, in order."""
+    return _shape(one) == _shape(other)
+
+
 def check_append_compatible(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Fail before writing if the folder already holds data of another shape."""
     if not has_data_files(spark, path):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlens.session import is_folder
+
 
 def ingest_new_files(
     spark: SparkSession,
@@ -20,6 +23,8 @@ def ingest_new_files(
 ):
     """Load every CSV file in ``landing_dir`` not loaded before, then stop.
 
+    ``landing_dir`` may also be the path of one file.
+
     A file stream remembers which files it has committed in its checkpoint
     (durable across restarts and retries), so each file lands exactly once;
     ``availableNow`` processes what is there and ends, which suits periodic
@@ -30,6 +35,9 @@ def ingest_new_files(
     reader = spark.readStream.option("header", "true").option("enforceSchema", "false").schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not is_folder(spark, landing_dir):
+        landing_dir, name = landing_dir.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", re.sub(r"([\\*?{}\[\]])", r"\\\1", name))
     rows = reader.csv(landing_dir).withColumns(
         {
             "source_file": F.col("_metadata.file_path"),

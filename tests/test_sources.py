@@ -117,14 +117,18 @@ def test_partitioned_sinks_prune(spark, scratch_dir):
         assert "PartitionFilters: [isnotnull(p" in filtered._jdf.queryExecution().executedPlan().toString()
 
 
-def test_declared_schema_rejects_reordered_header(spark, scratch_dir):
+def test_declared_schema_binds_reordered_header(spark, scratch_dir):
     # landing file made up for this test, with its columns in another order than declared
     src = _write(f"{scratch_dir}/in/s.csv", "amount,id\n2.5,1\n")
     _write(f"{scratch_dir}/m.json", json.dumps([{"source_name": "s", "input_path": src, "output_path": f"{scratch_dir}/b"}]))
     declared = {"s": "id long, amount double"}
-    with pytest.raises(Exception):
-        pipeline.bronze_ingest(spark, f"{scratch_dir}/m.json", schemas=declared).collect()
+    pipeline.bronze_ingest(spark, f"{scratch_dir}/m.json", schemas=declared).collect()
     _write(src, "id,amount\n1,2.5\n")
     out = pipeline.bronze_ingest(spark, f"{scratch_dir}/m.json", schemas=declared).collect()
     assert [(r.source, r.rows_written) for r in out] == [("s", 1)]
-    assert spark.read.parquet(f"{scratch_dir}/b").schema["amount"].dataType == DoubleType()
+    landed = spark.read.parquet(f"{scratch_dir}/b")
+    assert landed.schema["amount"].dataType == DoubleType()
+    assert [tuple(r) for r in landed.select("id", "amount").collect()] == [(1, 2.5)] * 2
+    _write(src, "id\n1\n")
+    with pytest.raises(SchemaConflict):
+        pipeline.bronze_ingest(spark, f"{scratch_dir}/m.json", schemas=declared).collect()
