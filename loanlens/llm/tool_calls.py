@@ -3,7 +3,7 @@
 Calls and results meet by conversation and call id; where a chat uses an id
 again, a result belongs to the latest call before it. Arguments are
 checked against the tool's JSON schema. A string argument ``$id`` stands for
-the result of another call, which must come first; where the order of turns
+the result of the call of that id, if the chat has one, which must come first; where the order of turns
 doesn't already respect that, calls are ranked by how long a chain of results
 they wait for. Every pair is written as canonical JSON: sorted keys, no spare
 white space, plain Unicode.
@@ -12,7 +12,7 @@ white space, plain Unicode.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -37,14 +37,15 @@ def _is(value: Any, kind: str) -> bool:
     return isinstance(value, KINDS[kind])
 
 
-def problem(value: Any, schema: dict[str, Any], at: str = "arguments") -> str | None:
+def problem(value: Any, schema: dict[str, Any], at: str = "arguments", known_calls: Collection[str] | None = None) -> str | None:
     """The first way in which a value breaks a schema, or None.
 
     Knows ``type``, ``enum``, ``minimum``, ``maximum``, ``required``,
-    ``properties``, ``additionalProperties`` (true or false) and ``items``. A reference to another
-    call's result fits any type.
+    ``properties``, ``additionalProperties`` (true or false) and ``items``. A
+    reference to the result of one of ``known_calls`` (None: of any call) fits
+    any type. Other texts that start with ``$`` are ordinary ones.
     """
-    if isinstance(value, str) and value.startswith("$"):
+    if isinstance(value, str) and value.startswith("$") and (known_calls is None or value[1:] in known_calls):
         return None
     kinds = schema.get("type", [])
     if kinds and not any(_is(value, k) for k in ([kinds] if isinstance(kinds, str) else kinds)):
@@ -61,11 +62,11 @@ def problem(value: Any, schema: dict[str, Any], at: str = "arguments") -> str |
         for name in sorted(value):
             if name not in known and schema.get("additionalProperties", True) is False:
                 return f"{at}.{name}: unknown"
-            if found := problem(value[name], known.get(name, {}), f"{at}.{name}"):
+            if found := problem(value[name], known.get(name, {}), f"{at}.{name}", known_calls):
                 return found
     if isinstance(value, list):
         for i, item in enumerate(value):
-            if found := problem(item, schema.get("items", {}), f"{at}[{i}]"):
+            if found := problem(item, schema.get("items", {}), f"{at}[{i}]", known_calls):
                 return found
     return None
 
@@ -79,13 +80,43 @@ def references(value: Any) -> set[str]:
     return {value[1:]} if isinstance(value, str) and value.startswith("$") else set()
 
 
-def _read(name: str | None, text: str | None, schemas: dict[str, dict[str, Any]]) -> tuple[Any, str | None]:
+def _parsed(text: str | None) -> Any:
+    """The value of a JSON text; raises ValueError or RecursionError for anything else."""
+    value = json.loads(text or "")
+    canonical(value).encode()
+    return value
+
+
+def _read(name: str | None, text: str | None, schemas: dict[str, dict[str, Any]], known_calls: Collection[str]) -> tuple[Any, str | None]:
     try:
-        value = json.loads(text or "")
-        canonical(value).encode()
+        value = _parsed(text)
     except (ValueError, RecursionError):
         return None, "arguments: not JSON"
-    return value, problem(value, schemas[name]) if name in schemas else "tool: unknown"
+    return value, problem(value, schemas[name], known_calls=known_calls) if name in schemas else "tool: unknown"
+
+
+def _referring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each id that a call's arguments seem to refer to."""
+    for batch in batches:
+        rows, needs = [], []
+        for row, text in enumerate(batch.column("arguments").to_pylist()):
+            try:
+                found = references(_parsed(text))
+            except (ValueError, RecursionError):
+                continue
+            rows += [row] * len(found)
+            needs += sorted(found)
+        named = batch.select(["conv_id", "call_id"]).take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*named.columns, pa.array(needs, pa.string())], ["conv_id", "call_id", "need"])
+
+
+def _known_references(calls: DataFrame) -> DataFrame:
+    """The calls of the same conversation that the calls of each id refer to."""
+    ids = calls.select("conv_id", F.col("call_id").cast("string").alias("call_id"), F.col("arguments").cast("string").alias("arguments"))
+    asking = ids.where(F.contains("arguments", F.lit("$")) | F.contains("arguments", F.lit("\\u")))
+    needs = asking.mapInArrow(_referring, f"conv_id {dict(ids.dtypes)['conv_id']}, call_id string, need string").distinct()
+    there = ids.select("conv_id", F.col("call_id").alias("need")).distinct()
+    return needs.join(there, ["conv_id", "need"]).groupBy("conv_id", "call_id").agg(F.collect_set("need").alias("known"))
 
 
 def _checked(schemas: dict[str, dict[str, Any]]):
@@ -93,7 +124,7 @@ def _checked(schemas: dict[str, dict[str, Any]]):
         for batch in batches:
             out: dict[str, list] = {"message": [], "problem": [], "needs": []}
             for row in batch.to_pylist():
-                value, found = _read(row["name"], row["arguments"], schemas) if row["called"] else (None, None if row["n_calls"] else "call: missing")
+                value, found = _read(row["name"], row["arguments"], schemas, row["known"] or ()) if row["called"] else (None, None if row["n_calls"] else "call: missing")
                 if found is None and row["n_calls"] > 1:
                     found = "call: repeated id"
                 if found is None and row["n_results"] != 1:
@@ -101,7 +132,7 @@ def _checked(schemas: dict[str, dict[str, Any]]):
                 call = {"arguments": value, "id": row["call_id"], "name": row["name"]}
                 out["message"].append(canonical({"call": call, "result": row["content"]}))
                 out["problem"].append(found)
-                out["needs"].append(sorted(references(value)))
+                out["needs"].append(sorted(references(value) & set(row["known"] or ())))
             types = {"message": pa.string(), "problem": pa.string(), "needs": pa.list_(pa.string())}
             yield pa.RecordBatch.from_arrays([*batch.select([*KEY, "turn"]).columns, *(pa.array(out[c], types[c]) for c in out)], [*KEY, "turn", *out])
 
@@ -220,7 +251,7 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict[s
     an id, or a call has several results, the rows say so. Rows without a
     conversation or call id are left out.
     """
-    pairs = _paired(calls, results)
+    pairs = _paired(calls, results).join(_known_references(calls), ["conv_id", "call_id"], "left")
     kinds = dict(pairs.dtypes)
     checked = checkpointed(
         pairs.mapInArrow(_checked(schemas), f"conv_id {kinds['conv_id']}, call_id string, number int, turn {kinds['turn']}, message string, problem string, needs array<string>")

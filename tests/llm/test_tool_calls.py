@@ -61,3 +61,16 @@ def test_schema_problems():
     assert problem({"q": "x", "z": 1}, schema) == "arguments.z: unknown"
     assert problem([], schema) == 'arguments: not of type "object"'
     assert canonical({"b": 1, "a": [None, "é"]}) == '{"a":[null,"é"],"b":1}'
+
+
+def test_only_references_to_calls_fit_any_type(spark):
+    # Chats made up for the test: prices and unknown ids are texts, not references.
+    calls = [(1, "a", 1, '{"q": "x"}'), (1, "b", 2, '{"q": "y", "n": "$a"}'), (1, "c", 3, '{"q": "y", "n": "$5 lunch"}'), (1, "d", 4, '{"q": "$5 lunch", "n": "\\u0024nowhere"}'),
+             (1, "e", 5, '{"q": "$5 lunch"}'), (2, "f", 1, '{"q": "y", "n": "$a"}')]
+    rows = linked_calls(
+        spark.createDataFrame([(c, i, t, "find", text) for c, i, t, text in calls], "conv_id long, call_id string, turn long, name string, arguments string"),
+        spark.createDataFrame([(c, i, t, "r") for c, i, t, _ in calls], "conv_id long, call_id string, turn long, content string"),
+        SCHEMAS,
+    ).collect()
+    wrong = 'arguments.n: not of type "integer"'
+    assert {r.call_id: r.problem for r in rows} == {"a": None, "b": None, "c": wrong, "d": wrong, "e": None, "f": wrong}
