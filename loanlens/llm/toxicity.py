@@ -46,10 +46,13 @@ def features(body: np.ndarray, rows: np.ndarray) -> Sparse:
 
 
 def swapped(sentences: list[str], kinds: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> list[tuple[str, str]]:
-    """Each sentence with a copy that names the next group of the same kind."""
+    """Each sentence with a copy that names the next group of the same kind.
+
+    Words that match a term only by a letter like the long s stay as they are.
+    """
     following = {term: kind[(i + 1) % len(kind)] for kind in kinds for i, term in enumerate(kind)}
     named = re.compile(_naming(kinds), re.IGNORECASE)
-    return [(s, named.sub(lambda m: following[m[0].lower()], s)) for s in sentences]
+    return [(s, named.sub(lambda m: following.get(m[0].lower(), m[0]), s)) for s in sentences]
 
 
 def _naming(kinds: tuple[tuple[str, ...], ...]) -> str:

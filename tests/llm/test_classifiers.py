@@ -49,3 +49,22 @@ def test_swapped_groups_score_alike():
     fair = toxicity.fit(data, np.array(labels), swaps, penalty=3.0).score(*neutral)
     assert abs(fair[0] - fair[1]) < 0.3 * abs(plain[0] - plain[1])
     assert fair[0] < 0.5
+
+
+def test_unusual_letters_are_not_swapped():
+    # "boyſ" matches a term only when the long s counts as an s
+    kinds = (("boys", "girls"),)
+    assert toxicity.swapped(["Boys and boyſ and girls"], kinds) == [("Boys and boyſ and girls", "girls and boyſ and boys")]
+    assert toxicity.swapped(["men and boyſ"]) == [("men and boyſ", toxicity.swapped(["men"])[0][1] + " and boyſ")]
+
+
+def test_linear_time_score_equals_the_sum_over_all_pairs():
+    rng = np.random.default_rng(1)
+    body, rows = text_bytes(pa.array(["one two three two", "", "Four! five... 6"]))
+    data = quality.features(body, rows)
+    model = quality.FactorisationMachine(0.3, rng.normal(size=quality.SIZE), rng.normal(size=(4, quality.SIZE)))
+    for text, margin in enumerate(model.margin(data)[0]):
+        own = np.flatnonzero(data.owner == text)
+        at, x = data.index[own], data.value[own]
+        pairs = sum(model.vectors[:, at[i]] @ model.vectors[:, at[j]] * x[i] * x[j] for i in range(len(own)) for j in range(i))
+        assert np.isclose(margin, 0.3 + model.weights[at] @ x + pairs)
