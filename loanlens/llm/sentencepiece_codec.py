@@ -6,14 +6,17 @@ depth-first walk through their trie. The forward pass keeps one state per
 character; a word takes over the states of the beginning it has in common
 with the word before it and computes the rest.
 
-The model is a byte-pair one, so a path through the lattice of pieces counts
-only if merging would leave every two neighbouring pieces apart. Exactly one
-path reaches each position under that rule, and the ids equal those of the
-``sentencepiece`` library.
+With a unigram model, a state is the best score of any path to its position
+and the piece that path ends with. With a byte-pair model, scores only rank
+merges, so a path counts if merging would leave every two neighbouring pieces
+apart; exactly one path reaches each position under that rule. Either way the
+ids equal those of the ``sentencepiece`` library (except between unigram paths
+of equal score), for models that change nothing in the text but the marks.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from os.path import commonprefix
@@ -24,11 +27,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from loanlens.llm.text import slices
 
 MARK = "▁"
 CACHED_WORDS = 500_000
+UNKNOWN_COSTS = 10.0
 
 
 class PieceCodec:
@@ -42,6 +47,11 @@ class PieceCodec:
         self.ids = {names[i]: i for i in ids if i not in special}
         self.scores = {names[i]: model.get_score(i) for i in ids if i not in special}
         self.bytes = {int(names[i][1:-1], 16): i for i in ids if model.is_byte(i)}
+        kind = ModelProto.FromString(model.serialized_model_proto()).trainer_spec.model_type
+        self.unigram = kind == TrainerSpec.UNIGRAM
+        self.unknown = model.unk_id()
+        self.unknown_score = min(self.scores.values(), default=0.0) - UNKNOWN_COSTS
+        self.longest = max(map(len, self.ids), default=1)
         self.texts = [b"" if i in special else names[i].replace(MARK, " ").encode() for i in ids]
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
@@ -49,15 +59,32 @@ class PieceCodec:
         self.words: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
-        """Join neighbouring pieces, best score first, until none can be joined."""
-        parts = list(text)
-        while len(parts) > 1:
-            options = [(self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not options:
-                break
-            at = -max(options)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        """Join neighbouring pieces, best score first and then leftmost, until none can be joined."""
+        parts: list[str | None] = list(text)
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        options: list[tuple[float, int, str]] = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < len(parts):
+                joined = parts[left] + parts[after[left]]
+                if joined in self.scores:
+                    heapq.heappush(options, (-self.scores[joined], left, joined))
+
+        for left in range(len(parts)):
+            offer(left)
+        while options:
+            _, left, joined = heapq.heappop(options)
+            right = after[left]
+            # either half may have been joined with something else since
+            if parts[left] is None or right == len(parts) or parts[left] + parts[right] != joined:
+                continue
+            parts[left], parts[right] = joined, None
+            after[left] = after[right]
+            if after[left] < len(parts):
+                before[after[left]] = left
+            offer(before[left])
+            offer(left)
+        return [part for part in parts if part is not None]
 
     def stays_apart(self, left: str, right: str) -> bool:
         """Whether merging would end with exactly these two pieces (one, if ``left`` is empty)."""
@@ -69,24 +96,45 @@ class PieceCodec:
             self.apart[left, right] = known
         return known
 
+    def best_step(self, word: str, end: int, totals: list[float]) -> tuple[float, str]:
+        """Best score of a path to ``end``, and its last piece. Of equal paths, the one with the longest last piece counts."""
+        best, chosen = -np.inf, word[end - 1]
+        for start in range(max(0, end - self.longest), end):
+            piece = word[start:end]
+            score = self.scores.get(piece, self.unknown_score if start == end - 1 else None)
+            if score is not None and totals[start] + score > best:
+                best, chosen = totals[start] + score, piece
+        return best, chosen
+
     def packed(self, pieces: list[str]) -> bytes:
         out: list[int] = []
         for piece in pieces:
             found = self.ids.get(piece)
-            out += [found] if found is not None else [self.bytes[b] for b in piece.encode()]
+            if found is not None:
+                out.append(found)
+            elif self.bytes:
+                out += [self.bytes[b] for b in piece.encode()]
+            elif out[-1:] != [self.unknown]:
+                out.append(self.unknown)
         return np.array(out, "<i4").tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct marked words, sharing the forward pass of common beginnings."""
-        last = [""]
+        last, totals = [""], [0.0]
         before = ""
         ids, apart = self.ids, self.apart
         for word in sorted(words):
-            if word.startswith(MARK * 2):
+            if not self.unigram and word.startswith(MARK * 2):
                 self.words[word] = self.packed(self.merged(word))
                 continue
             del last[len(commonprefix((before, word))) + 1 :]
+            del totals[len(last) :]
             for end in range(len(last), len(word) + 1):
+                if self.unigram:
+                    total, piece = self.best_step(word, end, totals)
+                    totals.append(total)
+                    last.append(piece)
+                    continue
                 for start in range(end - 1, -1, -1):
                     piece = word[start:end]
                     if piece in ids or start == end - 1:
