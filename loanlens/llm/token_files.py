@@ -11,7 +11,6 @@ sizes, so a reader maps any part into memory without reading the others.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -25,51 +24,93 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanlens.llm.text import text_bytes
+from loanlens.llm.text import slices
 from loanlens.session import checkpointed, fresh_work_dir
 
 MANIFEST = "part int, stem string, width int, n_docs long, n_tokens long"
 WORD_CACHE = 400_000
-LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+WORDS_A_CALL = 10_000
+ENCODED_BYTES = 6 << 20
+WORD_END = "</w>"
+CODES = np.arange(256)
+SPACES = np.isin(CODES, [*b" \t\n\r\v\f"])
+LETTERS = (CODES >= ord("a")) & (CODES <= ord("z"))
+MARKS = np.isin(CODES, [*b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"])
+SMALL = np.where((CODES >= ord("A")) & (CODES <= ord("Z")), CODES + 32, CODES).astype(np.uint8)
 
 
 class WordEncoder(dict):
     """Token bytes by white-space delimited word, for tokenizers that never join words across white space.
 
-    Frequent words are encoded once per worker. A word of letters followed by
-    ASCII marks is put together from its two halves, which the tokenizer's
-    split pattern separates anyway.
+    A batch's distinct words are numbered, and each is looked up once. If the
+    tokenizer ignores case and separates letters from ASCII marks, so does the
+    encoder before it looks for distinct words. New words of letters go to the
+    tokenizer all in one text: each of them ends with its only token that ends
+    a word.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.parts: dict[str, bytes] = {}
-
-    def part(self, text: str) -> bytes:
-        found = self.parts.get(text)
-        if found is None:
-            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-            if len(self.parts) >= WORD_CACHE:
-                self.parts.clear()
-            self.parts[text] = found
-        return found
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        halves = LETTERS_THEN_MARKS.fullmatch(text)
-        if halves and halves[1].isascii():
-            found = self.part(halves[1].lower()) + (self.part(halves[2]) if halves[2] else b"")
-        else:
-            found = self.part(text)
-        if len(self) >= WORD_CACHE:
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if len(vocabulary) <= 2**16 else "<u4")
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.splits = self.ids("Ab,").tolist() == self.ids("ab ,").tolist()
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words that are not known yet, those of letters many at once."""
+        texts = [word.decode() for word in words]
+        letters = [i for i, text in enumerate(texts) if text.isalpha()]
+        for at in range(0, len(letters), WORDS_A_CALL):
+            part = letters[at : at + WORDS_A_CALL]
+            found = self.ids(" ".join([texts[i] for i in part]))
+            ends = np.flatnonzero(self.closing[found]) + 1
+            if len(ends) == len(part) and ends[-1] == len(found):
+                packed, bounds = found.tobytes(), [0, *(ends * found.itemsize).tolist()]
+                self.update(zip([words[i] for i in part], [packed[a:b] for a, b in zip(bounds, bounds[1:])]))
+        for word, text in zip(words, texts):
+            if word not in self:
+                self[word] = self.ids(text).tobytes()
+
+    def words(self, body: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """All words of some texts, and how many there are before each text.
+
+        If the tokenizer allows it, capitals become small, and a mark after a
+        letter starts a new word; not where special tokens may stand.
+        """
+        small = SMALL[body]
+        folds = self.splits and not any(token in small.tobytes() for token in self.special)
+        inside = ~SPACES[body]
+        starts = inside.copy()
+        starts[1:] &= ~inside[:-1] | (folds & LETTERS[small[:-1]] & MARKS[body[1:]])
+        first = rows[:-1][rows[:-1] < len(body)]
+        starts[first] = inside[first]
+        begins = np.flatnonzero(starts)
+        text = (small if folds else body)[inside]
+        offsets = np.append(np.cumsum(inside)[begins] - 1, len(text)).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(text)]), np.searchsorted(begins, rows)
+
+    def encode(self, body: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has."""
+        words, before = self.words(body, rows)
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        if len(self) > WORD_CACHE:
             self.clear()
-        self[word] = found
-        return found
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        self.learn([word for word in distinct if word not in self])
+        packed = list(map(self.get, distinct))
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.dtype.itemsize
+        flat = np.frombuffer(b"".join(packed), self.dtype)
+        which = numbered.indices.to_numpy()
+        count = sizes[which]
+        done = np.concatenate([[0], np.cumsum(count)])
+        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - done[:-1], count) + np.arange(done[-1])]
+        return ids, np.diff(done[before])
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -91,7 +132,6 @@ def _store(uri: str) -> tuple[fs.FileSystem, str]:
 def _writer(folder: str, tokenizer: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        end = np.array([end_id], encoder.dtype).tobytes()
         store, root = _store(folder)
         stem = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         at, docs = 0, 0
@@ -103,15 +143,12 @@ def _writer(folder: str, tokenizer: str, end_id: int):
                 store.create_dir(root, recursive=True)
                 tokens, offsets, ids = (store.open_output_stream(f"{root}/{stem}.{kind}") for kind in ("tokens", "offsets", "docs"))
                 offsets.write(np.zeros(1, "<u8").tobytes())
-            body, rows = text_bytes(batch.column("text"))
-            ends = np.zeros(batch.num_rows, "<u8")
-            for i in range(batch.num_rows):
-                packed = encoder.encode(body[rows[i] : rows[i + 1]].tobytes())
-                tokens.write(packed)
-                tokens.write(end)
-                at += len(packed) // encoder.dtype.itemsize + 1
-                ends[i] = at
-            offsets.write(ends.tobytes())
+            for _, _, body, rows in slices(batch.column("text"), ENCODED_BYTES):
+                found, counts = encoder.encode(body, rows)
+                ends = np.cumsum(counts)
+                tokens.write(np.insert(found, ends, end_id).tobytes())
+                offsets.write((at + ends + np.arange(1, len(ends) + 1)).astype("<u8").tobytes())
+                at += int(ends[-1]) + len(ends)
             ids.write(batch.column("doc_id").to_numpy(zero_copy_only=False).astype("<i8").tobytes())
             docs += batch.num_rows
         if tokens is not None:
@@ -178,7 +215,7 @@ def _reader(folder: str):
 
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Per document: its first global position, number of ids and their crc32 (as 32-bit integers)."""
-    spread = manifest.repartition(F.col("part"))
+    spread = manifest.repartition(max(1, manifest.count()), "part")
     return spread.mapInArrow(_reader(folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

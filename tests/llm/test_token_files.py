@@ -4,10 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from loanlens.llm.text import text_bytes
 from loanlens.llm.token_files import WordEncoder, open_part, read_token_files, write_token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -43,4 +45,6 @@ PIECES = ["a", "A", "S", "s", "t", "'", ".", ",", "!", " ", "\n", "\t", "ń", "\
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=12).map("".join))
 def test_words_encode_like_whole_texts(text):
-    assert [*np.frombuffer(ENCODER.encode(text.encode()), ENCODER.dtype)] == ENCODER.tokenizer.encode(text, add_special_tokens=False).ids
+    ids, counts = ENCODER.encode(*text_bytes(pa.array(["", text, None, text, ""])))
+    expected = ENCODER.tokenizer.encode(text, add_special_tokens=False).ids
+    assert ids.tolist() == 2 * expected and counts.tolist() == [0, len(expected), 0, len(expected), 0]
