@@ -19,7 +19,7 @@ BYTE_VALUES = _SEED.integers(1, 2**63, size=256, dtype=np.uint64) * np.uint64(2)
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 SLOTS = _SEED.integers(1, 2**63, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 512 << 10
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
