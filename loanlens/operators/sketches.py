@@ -2,71 +2,26 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.session import checkpointed
-
 
 def heavy_hitters(df: DataFrame, column: str, support: float, capacity: int = 1000) -> DataFrame:
     """Items holding at least ``support`` of the non-NULL rows, in one pass.
 
-    Every partition streams its rows through a Misra-Gries summary of
-    ``capacity`` counters; the summaries (at most ``capacity`` rows per
-    partition) are added up per item. The total undercount is at most
-    N / (capacity + 1), so reporting items whose estimate reaches
-    ``support * N - N / (capacity + 1)`` finds every heavy item, and the
-    estimate is within N / (capacity + 1) of the true count.
-    Returns ``item``, ``est_rows`` and ``total_rows``. ``capacity`` must
-    keep the error below half the support, so that no item holding less
-    than half the support is ever reported.
+    Estimates from Spark's ``approx_top_k`` are never too low and at most a
+    share of ``1 / (capacity + 1)`` of all rows too high, so every heavy item is
+    found. ``capacity`` must keep that error below half the support, so that no
+    item holding less than half the support is ever reported. Returns ``item``,
+    ``est_rows`` and ``total_rows``.
     """
     if 1.0 / (capacity + 1) >= support / 2:
         raise ValueError(f"capacity {capacity} is too small for support {support}")
-    def _misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Misra-Gries summary of one partition, fed in Arrow batches.
-
-        Keeps at most ``capacity`` counters. After each batch the counters are
-        merged and, if more than ``capacity`` remain, all are lowered by the
-        (capacity+1)-th largest count and non-positive ones dropped. Each kept
-        count undercounts its item by at most rows / (capacity + 1).
-        """
-        keys = np.empty(0, dtype=np.int64)
-        counts = np.empty(0, dtype=np.int64)
-        rows = 0
-        for batch in batches:
-            values = batch[column].dropna().to_numpy(dtype=np.int64)
-            rows += len(values)
-            if len(values) == 0:
-                continue
-            batch_keys, batch_counts = np.unique(values, return_counts=True)
-            all_keys = np.concatenate([keys, batch_keys])
-            all_counts = np.concatenate([counts, batch_counts])
-            keys, inverse = np.unique(all_keys, return_inverse=True)
-            counts = np.bincount(inverse, weights=all_counts).astype(np.int64)
-            if len(keys) > capacity:
-                cut = np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
-                counts = counts - cut
-                keep = counts > 0
-                keys, counts = keys[keep], counts[keep]
-        yield pd.DataFrame({"item": keys, "count": counts, "rows": np.zeros(len(keys), dtype=np.int64)})
-        yield pd.DataFrame(
-            {"item": pd.array([pd.NA], dtype="Int64"), "count": np.zeros(1, dtype=np.int64), "rows": np.array([rows], dtype=np.int64)}
-        )
-
-    summaries = df.select(F.col(column).cast("long").alias(column)).mapInPandas(
-        _misra_gries, "item long, count long, rows long"
-    )
-    summaries = checkpointed(summaries)
-    total = summaries.agg(F.sum("rows")).scalar()
-    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("est_rows"))
-    slack = F.lit(1.0 / (capacity + 1))
-    threshold = total * (F.lit(float(support)) - slack)
-    return merged.where(F.col("est_rows") >= threshold).withColumn("total_rows", total)
+    # no more than 1 / (support - error) items can reach the support by estimate
+    most, tracked = int(2 / support) + 1, max(4 * capacity, int(2 / support) + 1)
+    counted = df.where(F.col(column).isNotNull()).agg(F.count("*").alias("total_rows"), F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"))
+    found = counted.select(F.inline("top").alias("item", "est_rows"), "total_rows")
+    return found.where(F.col("est_rows") >= F.lit(float(support)) * F.col("total_rows"))
 
 
 def approx_distinct(column: str, lg_k: int = 14):

@@ -10,7 +10,7 @@ from loanlens.operators.sketches import approx_distinct
 from loanlens.operators.temporal import DAY_US, followed_within
 from loanlens.operators.versions import latest_per_key
 from loanlens.plans.feeds import raw_feed
-from loanlens.session import checkpointed, has_data_files
+from loanlens.sources.stored import StoredTable
 
 APPLICATION_COLUMNS = (
     "SK_ID_PREV",
@@ -156,35 +156,21 @@ def approx_distinct_customers(applications: DataFrame) -> DataFrame:
 # --- current-state table kept by merging deliveries --------------------------------
 
 
-def merge_delivery(spark: SparkSession, target_path: str, delivery: DataFrame, buckets: int = 64) -> DataFrame:
-    """Upsert a delivery of application records into a current-state Parquet table.
+def merge_delivery(spark: SparkSession, target_path: str, delivery: DataFrame, most_folders: int = 20) -> DataFrame:
+    """Upsert a delivery of application records into a current-state table.
 
-    The table is partitioned by a hash bucket of SK_ID_PREV. Only buckets
-    the delivery touches are read, merged (latest LAST_UPDATE_TS wins; an
-    older or equal version changes nothing) and rewritten with dynamic
-    partition overwrite; the merged rows are checkpointed first so the
-    rewrite never reads the files it replaces. Re-applying a delivery
-    yields the same table. Returns the table as now stored.
+    The table is a :class:`StoredTable` to which the delivery's records are
+    added; readers take the latest version of each, so an older or equal one
+    changes nothing and a delivery that comes again has no effect. Once the
+    table has more than ``most_folders`` data folders, it is written anew with
+    the current records only. Each change shows in one step, so a stop loses
+    nothing. Returns the current records.
     """
-    bucket = F.pmod(F.xxhash64(F.col("SK_ID_PREV")), F.lit(buckets)).cast("int").alias("merge_bucket")
-    incoming = application_latest_version(delivery).select(*APPLICATION_COLUMNS, bucket)
-    if has_data_files(spark, target_path):
-        touched = incoming.select("merge_bucket").distinct()
-        # at most `buckets` rows: a bounded broadcast that prunes untouched partitions
-        current = spark.read.parquet(target_path).join(F.broadcast(touched), "merge_bucket", "left_semi")
-        merged = latest_per_key(current.unionByName(incoming), "SK_ID_PREV", "LAST_UPDATE_TS")
-    else:
-        merged = incoming
-    # rebalance groups rows by bucket for few files per bucket, while adaptive
-    # execution may split a bucket that holds far more rows than the others
-    merged = checkpointed(merged.hint("rebalance", "merge_bucket"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("merge_bucket")
-        .parquet(target_path)
-    )
-    return spark.read.parquet(target_path).select(*APPLICATION_COLUMNS)
+    table = StoredTable(spark, target_path)
+    table.append(application_latest_version(delivery))
+    if len(table.current().folders) > most_folders:
+        table.replace(application_latest_version(table.read()).hint("rebalance"))
+    return application_latest_version(table.read())
 
 
 # --- runners over a folder of feed tables -------------------------------------

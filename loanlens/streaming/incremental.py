@@ -1,9 +1,10 @@
 """Incremental refresh of the customer lateness mart from monthly payment batches.
 
-Each batch adds a folder with its own sums and counts per customer; the mart
-adds these up when read. A batch writes nothing but its own customers, batches
-may come late or out of order, and a batch that was stopped halfway or comes
-again changes nothing twice.
+The mart is a stored table of sums and counts per customer. A batch adds its
+own customers' rows, which are added up when the mart is read; now and then
+they are merged into one row per customer. Batches may come late or out of
+order. The table's version names the batches it holds, so a batch that was
+stopped halfway or comes again changes nothing twice.
 """
 
 from __future__ import annotations
@@ -11,35 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.session import path_exists
+from loanlens.sources.stored import StoredTable
 
-def _partials(state_dir: str) -> str:
-    return f"{state_dir.rstrip('/')}/partials"
+MOST_FOLDERS = 12
 
 
-def is_applied(spark: SparkSession, state_dir: str, batch_id: int) -> bool:
-    """Whether a batch's partial sums are stored completely."""
-    return path_exists(spark, f"{_partials(state_dir)}/batch_id={batch_id}/_SUCCESS")
+def _totals(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("SK_ID_CURR").agg(F.sum("late_sum").alias("late_sum"), F.sum("late_count").alias("late_count"))
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> bool:
-    """Store one batch's sums per customer; False if it was applied before.
-
-    Batches may come in any order. A batch that was cut off is written anew.
-    """
-    if is_applied(spark, state_dir, batch_id):
+    """Add one batch to the mart; False if it was applied before."""
+    table, name = StoredTable(spark, state_dir), f"batch {batch_id}"
+    version = table.current()
+    if version is not None and name in version.notes:
         return False
     late = F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
-    sums = (
-        batch.where(F.col("SK_ID_CURR").isNotNull())
-        .groupBy(F.col("SK_ID_CURR").cast("bigint").alias("SK_ID_CURR"))
-        .agg(F.sum(late).cast("double").alias("late_sum"), F.count(late).alias("late_count"))
+    rows = batch.where(F.col("SK_ID_CURR").isNotNull()).select(
+        F.col("SK_ID_CURR").cast("bigint").alias("SK_ID_CURR"), late.cast("double").alias("late_sum"), late.isNotNull().cast("bigint").alias("late_count")
     )
-    sums.write.mode("overwrite").parquet(f"{_partials(state_dir)}/batch_id={batch_id}")
+    table.append(_totals(rows), name)
+    if len(table.current().folders) > MOST_FOLDERS:
+        table.replace(_totals(table.read()))
     return True
 
 
 def lateness_mart(spark: SparkSession, state_dir: str) -> DataFrame:
     """The customer lateness mart over all batches applied so far."""
-    totals = spark.read.parquet(_partials(state_dir)).groupBy("SK_ID_CURR").agg(F.sum("late_sum").alias("sum"), F.sum("late_count").alias("count"))
-    return totals.select("SK_ID_CURR", F.when(F.col("count") > 0, F.col("sum") / F.col("count")).alias("avg_days_late"))
+    average = F.when(F.col("late_count") > 0, F.col("late_sum") / F.col("late_count"))
+    return _totals(StoredTable(spark, state_dir).read()).select("SK_ID_CURR", average.alias("avg_days_late"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from loanlens.plans.applications import APPLICATION_COLUMNS, merge_delivery
 
 SCHEMA = (
@@ -18,17 +20,18 @@ def _app(prev, status, day, cust=1):
     return (prev, cust, "Cash loans", 100.0, " 90 ", None, "XAP", "MONDAY", status, -1, 12.0, ts, ts + dt.timedelta(days=day))
 
 
-def test_merge_updates_inserts_and_ignores_older(spark, scratch_dir):
+@pytest.mark.parametrize("folders", [1, 20])
+def test_merge_updates_inserts_and_ignores_older(spark, scratch_dir, folders):
     # application records made up for the test
     first = [_app(1, "Approved", 1), _app(2, "Refused", 1), _app(2, "Refused", 1), _app(3, "Approved", 5)]
     second = [_app(1, "Canceled", 3), _app(3, "Refused", 2), _app(4, "Approved", 4, cust=None), _app(1, "Canceled", 3)]
     target = f"{scratch_dir}/current"
-    merge_delivery(spark, target, spark.createDataFrame(first, SCHEMA), buckets=4)
-    once = merge_delivery(spark, target, spark.createDataFrame(second, SCHEMA), buckets=4)
+    merge_delivery(spark, target, spark.createDataFrame(first, SCHEMA), most_folders=folders)
+    once = merge_delivery(spark, target, spark.createDataFrame(second, SCHEMA), most_folders=folders)
     state = {r.SK_ID_PREV: r.NAME_CONTRACT_STATUS for r in once.collect()}
     assert state == {1: "Canceled", 2: "Refused", 3: "Approved", 4: "Approved"}
     assert once.columns == list(APPLICATION_COLUMNS)
-    again = merge_delivery(spark, target, spark.createDataFrame(second, SCHEMA), buckets=4)
+    again = merge_delivery(spark, target, spark.createDataFrame(second, SCHEMA), most_folders=folders)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in spark.createDataFrame(
         [_app(1, "Canceled", 3), _app(2, "Refused", 1), _app(3, "Approved", 5), _app(4, "Approved", 4, cust=None)], SCHEMA
     ).collect())

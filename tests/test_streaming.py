@@ -124,7 +124,7 @@ def test_late_payments_count_for_written_days(spark, scratch_dir):
     want = {(_ts(0), 2, 2, 3.0), (_ts(400), 1, 0, 0.0), (_ts(401), 1, 0, -1.0), (_ts(2), 1, 0, None)}
     assert {tuple(r) for r in payments.daily_lateness_result(spark, out).collect()} == want
     last = spark.read.parquet(out).where("batch_id = 3")
-    last.localCheckpoint().write.mode("append").parquet(out)  # as if the last micro-batch ran again after a stop
+    last.checkpoint().write.mode("append").parquet(out)  # as if the last micro-batch ran again after a stop
     assert {tuple(r) for r in payments.daily_lateness_result(spark, out).collect()} == want
 
 
@@ -146,7 +146,9 @@ def test_ingest_loads_each_file_once(spark, scratch_dir):
     assert spark.read.parquet(bronze).where(F.col("source") == "installments_payments").count() == 3
 
 
-def test_incremental_mart_equals_full_and_repeat_is_noop(spark, scratch_dir):
+@pytest.mark.parametrize("folders", [1, 12])
+def test_incremental_mart_equals_full_and_repeat_is_noop(spark, scratch_dir, monkeypatch, folders):
+    monkeypatch.setattr(incremental, "MOST_FOLDERS", folders)
     state = f"{scratch_dir}/state"
     for i, rows in ((2, ROUND_TWO), (1, ROUND_ONE)):  # batches may come out of order
         assert incremental.apply_batch(spark, spark.createDataFrame(rows, SCHEMA), i, state)
