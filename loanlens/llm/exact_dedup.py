@@ -145,9 +145,8 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")
     )
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    marked = docs.withColumn("_own_text", F.sha2(text.cast("binary"), 256))
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id")) & (F.col("_own_text") == F.col("_kept_text"))
-    one = Window.partitionBy(id_col, "_own_text").orderBy(F.lit(0))
-    return (
-        marked.join(kept, same, "left_semi").withColumn("_repeat", F.row_number().over(one)).where("_repeat = 1").select(*docs.columns)
-    )
+    # the row travels as one column, so its own names can't clash with these
+    marked = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.sha2(text.cast("binary"), 256).alias("own_text"))
+    same = F.col("own_id").cast("long").eqNullSafe(F.col("_kept_id")) & (F.col("own_text") == F.col("_kept_text"))
+    one = Window.partitionBy("own_id", "own_text").orderBy(F.lit(0))
+    return marked.join(kept, same, "left_semi").withColumn("repeat", F.row_number().over(one)).where("repeat = 1").select("row.*")

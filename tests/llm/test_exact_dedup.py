@@ -43,9 +43,9 @@ def test_fingerprint_of_pieces_combines(monkeypatch):
 
 
 def test_kept_rows_have_their_columns(spark):
-    docs = spark.createDataFrame([(i, t, f"p{i}", 1.5) for i, t in ROWS], "doc_id long, text string, print string, size double")
+    docs = spark.createDataFrame([(i, t, f"p{i}", 1.5, 7) for i, t in ROWS], "doc_id long, text string, print string, size double, own_text int")
     out = without_copies(docs)
-    assert out.columns == docs.columns
+    assert out.columns == docs.columns and out.exceptAll(docs).count() == 0
     rows = out.collect()
     assert sorted(r.text or "" for r in rows) == sorted({t or "" for _, t in ROWS})
     assert exact_groups(docs.limit(0)).count() == 0
