@@ -132,6 +132,27 @@ def income_decile_default_rate(applicants: DataFrame) -> DataFrame:
     ).withColumn("default_rate", safe_ratio(F.col("defaults"), F.col("applicants")))
 
 
+def score_cutoff_table(applicants: DataFrame, bucket_width: float = 1.0) -> DataFrame:
+    """Per possible credit-score cut-off: applicants accepted, their share, and their default rate.
+
+    Running totals come from one row per score: within buckets of
+    ``bucket_width`` points, plus one row per higher bucket.
+    """
+    counts = ("accepted", "labeled", "defaults")
+    per_score = applicants.where("CREDIT_SCORE is not null").groupBy(F.col("CREDIT_SCORE").cast("double").alias("cutoff")).agg(
+        F.count("*").alias("accepted"), F.count("TARGET").alias("labeled"), F.count(F.when(F.col("TARGET") == 1, 1)).alias("defaults")
+    ).withColumn("bucket", F.floor(F.col("cutoff") / bucket_width))
+    down = Window.orderBy(F.desc("bucket"))
+    totals = per_score.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in counts])
+    higher = totals.select("bucket", *[(F.sum(c).over(down) - F.col(c)).alias(f"above_{c}") for c in counts])
+    inside = Window.partitionBy("bucket").orderBy(F.desc("cutoff"))
+    summed = per_score.join(higher, "bucket").select("cutoff", *[(F.sum(c).over(inside) + F.col(f"above_{c}")).alias(c) for c in counts])
+    everyone = per_score.agg(F.sum("accepted")).scalar()
+    return summed.select(
+        "cutoff", "accepted", safe_ratio(F.col("accepted"), everyone).alias("acceptance_rate"), "labeled", "defaults", safe_ratio(F.col("defaults"), F.col("labeled")).alias("default_rate")
+    )
+
+
 def stratified_sample(applicants: DataFrame, repaid_fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Every labeled defaulter and each repaid applicant with probability ``repaid_fraction``."""
     labeled = applicants.where(F.col("TARGET").isNotNull()).select(
@@ -228,3 +249,7 @@ def run_stratified_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def run_customer_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return customer_feature_table(_apps(spark, root), customer_features(spark, root))
+
+
+def run_score_cutoff_table(spark: SparkSession, root: str) -> DataFrame:
+    return score_cutoff_table(_apps(spark, root))

@@ -153,6 +153,27 @@ def approx_distinct_customers(applications: DataFrame) -> DataFrame:
     return applications.groupBy("NAME_CASH_LOAN_PURPOSE").agg(approx_distinct("SK_ID_CURR").cast("bigint").alias("customers"))
 
 
+def application_history(applications: DataFrame) -> DataFrame:
+    """Every version of each application with its period of validity.
+
+    A version is valid from its update until the next one; the latest has no
+    end. Repeated rows are one version.
+    """
+    versions = applications.groupBy("SK_ID_PREV", F.col("LAST_UPDATE_TS").alias("valid_from")).agg(
+        F.max("SK_ID_CURR").alias("SK_ID_CURR"), F.max("NAME_CONTRACT_STATUS").alias("NAME_CONTRACT_STATUS")
+    )
+    in_time = Window.partitionBy("SK_ID_PREV").orderBy("valid_from")
+    return versions.select(
+        "SK_ID_PREV",
+        F.row_number().over(in_time).alias("version"),
+        "SK_ID_CURR",
+        "NAME_CONTRACT_STATUS",
+        F.lag("NAME_CONTRACT_STATUS").over(in_time).alias("previous_status"),
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+    )
+
+
 # --- current-state table kept by merging deliveries --------------------------------
 
 
@@ -212,3 +233,7 @@ def run_approval_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_customers(raw_feed(spark, root, "previous_application"))
+
+
+def run_application_history(spark: SparkSession, root: str) -> DataFrame:
+    return application_history(raw_feed(spark, root, "previous_application"))

@@ -128,6 +128,28 @@ def cohort_roll_forward(latest_applications: DataFrame, installments: DataFrame,
     ).withColumn("late_share", safe_ratio(F.col("late_loans"), F.col("loans")))
 
 
+def cash_flow_forecast(latest_applications: DataFrame, installments: DataFrame) -> DataFrame:
+    """Per coming month: loans with an instalment due, its contracted amount, and what payment records suggest.
+
+    A loan pays on as it has so far: by the covered share of all it owed. Loans
+    with equally many instalments to come are added up before they are spread
+    over the months.
+    """
+    rows = installments.dropDuplicates()
+    due = rows.groupBy(LOAN, NUMBER).agg(F.max("AMT_INSTALMENT").alias("amount"), F.sum(F.when(F.col("DAYS_ENTRY_PAYMENT").isNotNull(), _cents("AMT_PAYMENT"))).alias("paid"))
+    loans = due.groupBy(LOAN).agg(
+        F.max(NUMBER).alias("last"), F.max_by("amount", NUMBER).alias("amount"), F.sum(_cents("amount")).alias("due"), F.coalesce(F.sum("paid"), F.lit(0)).alias("paid")
+    )
+    share = F.when(F.col("due") == 0, 1.0).otherwise(F.least(F.greatest("paid", F.lit(0)), F.col("due")) / F.col("due"))
+    terms = latest_applications.where("NAME_CONTRACT_STATUS = 'Approved' and CNT_PAYMENT is not null").select(LOAN, F.floor("CNT_PAYMENT").cast("int").alias("term"))
+    left = loans.join(terms, LOAN).withColumn("left", F.col("term") - F.col("last")).where("left > 0")
+    sums = left.groupBy("left").agg(F.count("*").alias("loans"), F.sum("amount").alias("contracted_amount"), F.sum(F.col("amount") * share).alias("expected_amount"))
+    spread = sums.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("left") - 1)))
+    return spread.groupBy(F.add_months(F.lit(DATA_CUT).cast("date"), "ahead").alias("month")).agg(
+        *[F.sum(c).alias(c) for c in ("loans", "contracted_amount", "expected_amount")]
+    )
+
+
 # --- runners over a folder of feed tables -------------------------------------
 
 
@@ -142,3 +164,8 @@ def run_portfolio_arrears_history(spark: SparkSession, root: str) -> DataFrame:
 def run_cohort_roll_forward(spark: SparkSession, root: str) -> DataFrame:
     latest = application_latest_version(raw_feed(spark, root, "previous_application"))
     return cohort_roll_forward(latest, raw_feed(spark, root, "installments_payments"))
+
+
+def run_cash_flow_forecast(spark: SparkSession, root: str) -> DataFrame:
+    latest = application_latest_version(raw_feed(spark, root, "previous_application"))
+    return cash_flow_forecast(latest, raw_feed(spark, root, "installments_payments"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import safe_ratio
 from loanlens.operators.ranking import with_position
 from loanlens.plans.feeds import raw_feed, silver_feed
 from loanlens.plans.marts import bureau_agg
@@ -111,6 +112,30 @@ def bureau_exposure_by_type(bureau: DataFrame) -> DataFrame:
     )
 
 
+def external_debt_trend(bureau: DataFrame, history: DataFrame, months: int = 6) -> DataFrame:
+    """Per customer and month with a report: total debt at other lenders, and its growth in half a year.
+
+    A credit's debt stands until its next report, so each report changes the
+    customer's total by the difference from the one before. Totals are running
+    sums of these changes, which hold one row per customer and month.
+    """
+    cents = F.round(F.col("AMT_DEBT") * 100).cast("long")
+    reports = history.where("AMT_DEBT is not null").groupBy("SK_ID_BUREAU", "MONTHS_BALANCE").agg(F.max(cents).alias("cents"))
+    before = F.lag("cents").over(Window.partitionBy("SK_ID_BUREAU").orderBy("MONTHS_BALANCE"))
+    changes = reports.select("SK_ID_BUREAU", "MONTHS_BALANCE", (F.col("cents") - F.coalesce(before, F.lit(0))).alias("cents"), before.isNull().cast("int").alias("new"))
+    owners = bureau.where("SK_ID_CURR is not null").select("SK_ID_BUREAU", F.col("SK_ID_CURR").cast("bigint").alias("SK_ID_CURR"))
+    monthly = changes.join(owners, "SK_ID_BUREAU").groupBy("SK_ID_CURR", "MONTHS_BALANCE").agg(F.sum("cents").alias("cents"), F.sum("new").alias("new"))
+    in_time = Window.partitionBy("SK_ID_CURR").orderBy("MONTHS_BALANCE")
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -months)
+    return monthly.select(
+        "SK_ID_CURR",
+        "MONTHS_BALANCE",
+        F.sum("new").over(in_time).alias("credits"),
+        (F.sum("cents").over(in_time) / 100).alias("total_debt"),
+        (F.sum("cents").over(earlier) / 100).alias("debt_6m_before"),
+    ).withColumn("debt_growth", F.when(F.col("debt_6m_before") > 0, safe_ratio(F.col("total_debt"), F.col("debt_6m_before"))))
+
+
 def _differs(a, b):
     """Null-safe inequality of two amounts, to a hundredth of a cent.
 
@@ -192,3 +217,7 @@ def run_bureau_ratio_ranking(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_work_dir(spark, "bureau-ratio-ranking")
     write_in_order(ranked, out, "position")
     return spark.read.parquet(out).orderBy("position")
+
+
+def run_external_debt_trend(spark: SparkSession, root: str) -> DataFrame:
+    return external_debt_trend(raw_feed(spark, root, "bureau"), raw_feed(spark, root, "bureau_debt_history"))

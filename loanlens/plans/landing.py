@@ -136,3 +136,24 @@ def double_load_repair(spark: SparkSession, manifest_path: str, rules_path: str,
     report = _union([_without_later_loads(spark, spec) for spec in read_manifest(spark, manifest_path)])
     rebuild_marts(spark, rules_path, gold_root)
     return report
+
+
+def bronze_compaction(spark: SparkSession, manifest_path: str, file_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the small files of many loads into files of about ``file_bytes``, without changing a row.
+
+    Readers switch to the merged files in one step, and the table still knows
+    which deliveries it holds. The files that were replaced are emptied once all
+    tables are done; run this when no long query still reads them. Returns
+    ``source``, ``rows_before``, ``rows_after``, ``files_before`` and ``files_after``.
+    """
+    tables = {spec.source_name: StoredTable(spark, spec.output_path) for spec in read_manifest(spark, manifest_path)}
+    report = []
+    for name, table in tables.items():
+        rows, sizes = table.read().count(), table.file_sizes()
+        wanted = max(1, round(sum(sizes) / file_bytes))
+        if len(sizes) > wanted:
+            table.replace(table.read().repartition(wanted))
+        report.append((name, rows, table.read().count(), len(sizes), len(table.file_sizes())))
+    for table in tables.values():
+        table.clear_old()
+    return spark.createDataFrame(report, "source string, rows_before bigint, rows_after bigint, files_before bigint, files_after bigint")

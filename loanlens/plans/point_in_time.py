@@ -7,11 +7,12 @@ applicant's features are sums over the events before the application.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import epoch_micros, safe_ratio
 from loanlens.operators.temporal import DAY_US, sums_before
+from loanlens.plans.applications import application_history
 from loanlens.plans.feeds import raw_feed
 
 DATA_CUT = "2026-01-01"
@@ -28,15 +29,13 @@ KNOWN = {
 
 def _application_events(applications: DataFrame) -> DataFrame:
     """One more application known from each version on, and one less when the next version replaces it."""
-    version = applications.groupBy("SK_ID_PREV", "LAST_UPDATE_TS").agg(F.max("SK_ID_CURR").alias("SK_ID_CURR"), F.max("NAME_CONTRACT_STATUS").alias("status"))
-    replaced = F.lead("LAST_UPDATE_TS").over(Window.partitionBy("SK_ID_PREV").orderBy("LAST_UPDATE_TS"))
-    change = F.explode(F.array(F.struct(F.col("LAST_UPDATE_TS").alias("ts"), F.lit(1).alias("n")), F.struct(F.col("replaced").alias("ts"), F.lit(-1).alias("n"))))
-    changes = version.withColumn("replaced", replaced).withColumn("change", change).where("SK_ID_CURR is not null and change.ts is not null")
+    change = F.explode(F.array(F.struct(F.col("valid_from").alias("ts"), F.lit(1).alias("n")), F.struct(F.col("valid_to").alias("ts"), F.lit(-1).alias("n"))))
+    changes = application_history(applications).withColumn("change", change).where("SK_ID_CURR is not null and change.ts is not null")
     return changes.select(
         "SK_ID_CURR",
         epoch_micros(F.col("change.ts")).alias("at"),
         F.col("change.n").alias("applications_known"),
-        F.when(F.col("status") == "Approved", F.col("change.n")).alias("approved_known"),
+        F.when(F.col("NAME_CONTRACT_STATUS") == "Approved", F.col("change.n")).alias("approved_known"),
     )
 
 

@@ -107,6 +107,15 @@ class StoredTable:
         base = self.current()
         self.commit(base, (self.stage(df),), _nullable(df.schema), note)
 
+    def file_sizes(self) -> list[int]:
+        """Bytes of each data file that readers see."""
+        sizes = []
+        for folder in self.current().folders:
+            fs, hadoop_path = self._fs(f"{self.path}/{folder}")
+            found = fs.listStatus(hadoop_path)
+            sizes += [status.getLen() for status in found if not status.getPath().getName().startswith(("_", "."))]
+        return sizes
+
     def compact(self, folders: int = 50) -> bool:
         """Join all data folders into one once there are more than ``folders``."""
         base = self.current()

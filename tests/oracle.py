@@ -13,6 +13,7 @@ FEED_TABLES = (
     "previous_application",
     "bureau",
     "bureau_balance",
+    "bureau_debt_history",
     "installments_payments",
     "pos_cash_balance",
     "credit_card_balance",

@@ -64,5 +64,9 @@ RUNNERS.update(
         "payment_waterfall": arrears.run_payment_waterfall,
         "portfolio_arrears_history": arrears.run_portfolio_arrears_history,
         "cohort_roll_forward": arrears.run_cohort_roll_forward,
+        "cash_flow_forecast": arrears.run_cash_flow_forecast,
+        "application_history": applications.run_application_history,
+        "score_cutoff_table": applicants.run_score_cutoff_table,
+        "external_debt_trend": bureau.run_external_debt_trend,
     }
 )

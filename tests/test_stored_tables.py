@@ -108,6 +108,21 @@ def test_only_the_first_load_of_a_file_stays(spark, feed, monkeypatch):
     assert [tuple(r) for r in landing.double_load_repair(spark, manifest, "", "").collect()] == [("bureau", 1, 2, 2)]
 
 
+def test_compaction_keeps_rows_and_deliveries(spark, feed):
+    path, manifest, bronze = feed
+    for i in range(4):
+        _file(path, f"id\n{i}\n{i}\n")
+        landing.land_new_deliveries(spark, manifest)
+    before = _rows(bronze.read())
+    assert [tuple(r) for r in landing.bronze_compaction(spark, manifest).collect()] == [("bureau", 8, 8, 4, 1)]
+    assert _rows(bronze.read()) == before
+    assert [tuple(r) for r in landing.bronze_compaction(spark, manifest).collect()] == [("bureau", 8, 8, 1, 1)]
+    assert landing.land_new_deliveries(spark, manifest) == []
+    _file(path, "id\n9\n")
+    assert landing.land_new_deliveries(spark, manifest) == ["bureau"] and bronze.read().count() == 9
+    assert [r.files_after for r in landing.bronze_compaction(spark, manifest, file_bytes=1_000).collect()] == [2]
+
+
 LOANS = "SK_ID_PREV long, SK_ID_CURR long, v string"
 
 
