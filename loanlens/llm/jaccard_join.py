@@ -30,6 +30,8 @@ PERCENT = 75
 LONGEST_EXTENSION = 6
 COMMON_SHINGLES = 100_000
 COMMON_SHARE = 1 / 300
+COUNTED_BYTES = 4 << 20
+FAN = 1_000
 BROADCAST_ROWS = 500_000
 BITS = 4096
 
@@ -59,11 +61,18 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that many of some neighbouring texts have, a few megabytes of text at a time."""
     for batch in batches:
-        for start, end, body, rows in slices(batch.column("text")):
-            found, counts = np.unique(_sets(body, rows).hashes, return_counts=True)
-            often = counts >= max(3, COMMON_SHARE * (end - start))
+        held, size, texts = [], 0, 0
+        for _, end, body, rows in slices(batch.column("text")):
+            held.append(_sets(body, rows).hashes)
+            size, texts = size + len(body), texts + len(rows) - 1
+            if size < COUNTED_BYTES and end < batch.num_rows:
+                continue
+            found, counts = np.unique(np.concatenate(held), return_counts=True)
+            often = counts >= max(3, COMMON_SHARE * texts)
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "count"])
+            held, size, texts = [], 0, 0
 
 
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -164,20 +173,19 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose texts share enough shingles."""
+    """Pairs whose texts share enough shingles. A centre's text comes right before those it is compared with."""
+    centre = np.zeros(0, np.uint64)
     for batch in batches:
-        for start, end, body, rows in slices(batch.column("text_a")):
-            part = batch.slice(start, end - start)
-            left = _sets(body, rows)
-            keep = []
-            for first, last, other, bounds in slices(part.column("text_b")):
-                right = _sets(other, bounds)
-                for i in range(last - first):
-                    a = left.hashes[left.rows[first + i] : left.rows[first + i + 1]]
-                    b = right.hashes[right.rows[i] : right.rows[i + 1]]
-                    shared = len(np.intersect1d(a, b, assume_unique=True))
-                    keep.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
-            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        leads, keep = batch.column("leads").to_pylist(), []
+        for start, end, body, rows in slices(batch.column("text")):
+            sets = _sets(body, rows)
+            for lead, a, b in zip(leads[start:end], sets.rows[:-1].tolist(), sets.rows[1:].tolist()):
+                own = sets.hashes[a:b]
+                if lead:
+                    centre = own
+                shared = 0 if lead else len(np.intersect1d(own, centre, assume_unique=True))
+                keep.append(not lead and 100 * shared >= PERCENT * (len(own) + len(centre) - shared))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,30 +207,36 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array((100 + PERCENT) * apart <= (100 - PERCENT) * sizes))
 
 
-def _sided(rows: DataFrame, node: str, *columns: str) -> list[DataFrame]:
-    return [rows.select(F.col(node).alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab"]
-
-
 def linked(pairs: DataFrame, texts: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts link.
 
     Bitmaps of the sets rule out most pairs, so few texts travel.
     """
     pairs = checkpointed(pairs.select("a", "b"))
-    left, right = _sided(_texts_of(pairs, texts, profiles).mapInArrow(_bitmaps, "node long, size long, bits binary"), "node", "size", "bits")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
+    bits = _texts_of(nodes, texts, profiles).mapInArrow(_bitmaps, "node long, size long, bits binary")
+    left, right = (bits.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}")) for side in "ab")
     pairs = checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(_close, "a long, b long"))
-    left, right = _sided(_texts_of(pairs, texts, profiles), "node", "text")
-    return checkpointed(pairs.join(left, "a").join(right, "b").mapInArrow(_alike, "a long, b long"))
+    met = _texts_of(_meetings(pairs), texts, profiles).repartition("b", "part").sortWithinPartitions("b", "part", F.desc("leads"))
+    return checkpointed(met.select("a", "b", "leads", "text").mapInArrow(_alike, "a long, b long"))
 
 
-def _texts_of(pairs: DataFrame, texts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One text for each node of the pairs."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
+def _meetings(pairs: DataFrame) -> DataFrame:
+    """Which text has to go where: each ``a`` to its ``b``, and ``b`` once for every ``FAN`` texts that come to it."""
+    fans = pairs.groupBy("b").agg(F.floor(F.count("*") / FAN + 1).alias("parts"))
+    guests = pairs.join(fans, "b").select(F.col("a").alias("node"), "a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part"), F.lit(False).alias("leads"))
+    hosts = fans.select(F.col("b").alias("node"), F.col("b").alias("a"), "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(True).alias("leads"))
+    return guests.union(hosts)
+
+
+def _texts_of(wanted: DataFrame, texts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` with a text of their ``node``."""
     source = F.min(F.struct("owner", "mark")).alias("source")
-    chosen = checkpointed(profiles.join(nodes, "node").groupBy("node").agg(source).select("node", "source.*"))
-    if chosen.count() <= BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
-    return texts.join(chosen, ["owner", "mark"]).select("node", "text")
+    sources = profiles.join(wanted.select("node").distinct(), "node").groupBy("node").agg(source)
+    wanted = checkpointed(wanted.join(sources, "node").select(*wanted.columns, "source.*"))
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    return texts.select("owner", "mark", "text").join(wanted, ["owner", "mark"]).drop("owner", "mark")
 
 
 def _may_link(size_a: Column, size_b: Column, shared: Column, last_a: Column, last_b: Column) -> Column:
