@@ -117,9 +117,12 @@ def run_orphan_report(spark: SparkSession, root: str) -> DataFrame:
     return _union_all(parts)
 
 
-def run_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Write a deduplicated copy of each feed to a fresh work folder; report rows in and out."""
-    out_root = fresh_work_dir(spark, "feed-dedup")
+def run_feed_dedup(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write a deduplicated copy of each feed to ``<out_root>/<feed>``; report rows in and out.
+
+    Without ``out_root`` the copies go to a new folder of the work area.
+    """
+    out_root = out_root or fresh_work_dir(spark, "feed-dedup")
     parts = []
     for table in FEED_TABLES:
         raw = raw_feed(spark, root, table)
@@ -134,9 +137,13 @@ def run_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
     return _union_all(parts)
 
 
-def run_required_key_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Silver cleaning that sends rows failing the required-column rule to a quarantine table."""
-    out_root = fresh_work_dir(spark, "quarantine")
+def run_required_key_quarantine(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Silver cleaning that sends rows failing the required-column rule to a quarantine table.
+
+    Tables go to ``<out_root>/silver`` and ``<out_root>/quarantine``, or to a
+    new folder of the work area.
+    """
+    out_root = out_root or fresh_work_dir(spark, "quarantine")
     parts = []
     for name, rules in silver_rules().items():
         kept, quarantined = split_required(raw_feed(spark, root, name), rules)

@@ -96,3 +96,13 @@ def test_nan_is_null_for_required(spark):
     df = spark.createDataFrame([(float("nan"), 1)], "x double, y int")
     assert drop_nulls(df, ["y"]).count() == 1
     assert df.where(F.col("x").isNotNull()).count() == 1
+
+
+def test_quarantine_and_copies_go_where_the_caller_says(spark, odd, scratch_dir):
+    from loanlens.plans import quality
+
+    held = {r.source: (r.kept, r.quarantined) for r in quality.run_required_key_quarantine(spark, odd, scratch_dir).collect()}
+    for name, counts in held.items():
+        assert counts == tuple(spark.read.parquet(f"{scratch_dir}/{layer}/{name}").count() for layer in ("silver", "quarantine"))
+    copies = {r.table_name: r.rows_out for r in quality.run_feed_dedup(spark, odd, f"{scratch_dir}/copies").collect()}
+    assert all(spark.read.parquet(f"{scratch_dir}/copies/{name}").count() == rows for name, rows in copies.items())
