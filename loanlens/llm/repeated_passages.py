@@ -4,10 +4,13 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document
 with a smaller id. Every such string is filed under the smallest fingerprint
 of the 16-byte strings in it, so equal strings always meet, wherever they
 stand, and neighbouring strings mostly share their file. Files seen in one
-text only are dropped early; of the others the text itself is compared.
+text only are dropped early.
 
-Equal texts are settled first, by their smallest id, and copies of a passage
-within one task are settled there, so frequent passages don't gather.
+Equal texts are settled first, by their smallest id. A run of neighbouring
+strings is then known by one fingerprint of all its bytes: where an earlier
+document has the same run, that settles it. Only runs that differ from others
+of their file are compared string by string. Copies within one task are settled
+there, so frequent passages don't gather. Equal means equal 64-bit fingerprints.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,9 +101,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_file, last_mark, emitted = file[-1], mark[-1], settled
 
 
-def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text of the runs whose file is shared; a run that a smaller id of this task has too needs no text."""
-    known: dict[bytes, int] = {}
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs whose file is shared, by the fingerprint of their bytes.
+
+    ``gone`` marks runs that a smaller id of this task has too. They are dealt
+    out at random, as nothing needs to be compared with them.
+    """
+    known: dict[int, int] = {}
     for batch in batches:
         for first, end, body, rows in slices(batch.column("text")):
             owner, key, start, count = files(body, rows)
@@ -111,16 +119,77 @@ def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, files_here in enumerate(wanted):
                 keep[bounds[i] : bounds[i + 1]] = np.isin(key[bounds[i] : bounds[i + 1]], files_here)
             at = np.flatnonzero(keep)
-            texts: list[bytes | None] = []
-            for s, n, o in zip(start[at].tolist(), count[at].tolist(), owners[owner[at]].tolist()):
-                text = body[s : s + n + LENGTH - 1].tobytes()
-                least = known.setdefault(text, o)
-                known[text] = min(least, o)
-                texts.append(None if least < o else text)
-            file = np.where([t is None for t in texts], (start[at] * 7919 + versions[owner[at]]) % int(FILES), key[at]) if texts else key[:0]
+            low, size, who = start[at], count[at], owner[at]
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[body] * powers(BASE, len(body)), dtype=np.uint64)])
+            print_ = scramble((sums[low + size + LENGTH - 1] - sums[low]) * powers(INVERSE, len(body) + 1)[low] + size.astype(np.uint64)).view(np.int64)
+            gone = np.zeros(len(at), bool)
+            for i, (one, own) in enumerate(zip(print_.tolist(), owners[who].tolist())):
+                least = known.setdefault(one, own)
+                gone[i] = least < own
+                if own < least:
+                    known[one] = own
+            file = np.where(gone, (low * 7919 + versions[who]) % int(FILES), key[at])
+            columns = [file, np.where(gone, 0, print_), owners[who], versions[who], low - rows[who], size, gone]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["file", "print", "owner", "version", "start", "count", "gone"])
+
+
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of runs sorted by file, fingerprint and id: those that an earlier document has too, and those still to be compared.
+
+    The latter keep their file. They are the first of their fingerprint, in
+    files that have several; as long as a file has only one, they are held back.
+    """
+    last, least_owner, texts, held = None, 0, 0, None
+    for batch in batches:
+        gone = batch.column("gone")
+        rows = batch.filter(pc.invert(gone)).drop_columns(["gone"])
+        found = [batch.filter(gone).drop_columns(["gone"])]
+        compare = []
+        if rows.num_rows:
+            file, print_, owner = (rows.column(c).to_numpy() for c in ("file", "print", "owner"))
+            new = np.ones(len(file), bool)
+            new[1:] = (file[1:] != file[:-1]) | (print_[1:] != print_[:-1])
+            new[0] = last != (file[0], print_[0])
+            least = owner[np.maximum.accumulate(np.where(new, np.arange(len(file)), 0))]
+            if not new[0]:
+                least[: int(np.argmax(new)) if new.any() else len(new)] = least_owner
+            later = owner > least
+            number = np.concatenate([[0], np.cumsum(file[1:] != file[:-1])])
+            counts = np.bincount(number, new).astype(np.int64)
+            if last is not None and last[0] == file[0]:
+                counts[0] += texts
+            else:
+                held = None
+            if held is not None and counts[0] > 1:
+                compare.append(held)
+                held = None
+            found.append(rows.filter(pa.array(later)))
+            compare.append(rows.filter(pa.array(~later & (counts[number] > 1))))
+            if counts[-1] == 1:
+                waiting = rows.filter(pa.array(~later & (number == number[-1])))
+                held = waiting if held is None else pa.concat_batches([held, waiting])
+            elif number[-1]:
+                held = None
+            last, least_owner, texts = (file[-1], print_[-1]), least[-1], counts[-1]
+        for part, compared in [*((f, False) for f in found), *((c, True) for c in compare)]:
+            kept = part.select(["owner", "version", "start", "count", "file"])
+            yield kept if compared else kept.set_column(4, "file", pa.nulls(part.num_rows, pa.int64()))
+
+
+def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each listed run."""
+    for batch in batches:
+        body, rows = text_bytes(batch.column("text"))
+        runs = batch.column("runs")
+        which = np.repeat(np.arange(batch.num_rows), pc.list_value_length(runs).to_numpy())
+        file, start, count = (runs.flatten().field(i).to_numpy() for i in range(3))
+        at = rows[which] + start
+        for first in range(0, len(at), 100_000):
+            some = slice(first, first + 100_000)
+            texts = [body[a : a + n + LENGTH - 1].tobytes() for a, n in zip(at[some].tolist(), count[some].tolist())]
+            own = batch.select(["owner", "version"]).take(pa.array(which[some]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(file), pa.array(owners[owner[at]]), pa.array(versions[owner[at]]), pa.array(start[at] - rows[owner[at]]), pa.array(count[at]), pa.array(texts, pa.binary())],
-                ["file", "owner", "version", "start", "count", "body"],
+                [pa.array(file[some]), *own.columns, pa.array(start[some]), pa.array(count[some]), pa.array(texts, pa.binary())], ["file", "owner", "version", "start", "count", "body"]
             )
 
 
@@ -132,10 +201,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         file, owner, start, count = (batch.column(c).to_numpy() for c in ("file", "owner", "start", "count"))
         body, rows = text_bytes(batch.column("body"))
-        settled = np.diff(rows) == 0
-        size = np.where(settled, 0, count)
-        entry = np.repeat(np.arange(len(size)), size)
-        place = np.arange(len(entry)) - np.repeat(np.cumsum(size) - size, size)
+        entry = np.repeat(np.arange(len(count)), count)
+        place = np.arange(len(entry)) - np.repeat(np.cumsum(count) - count, count)
         prints = _grams(body, LENGTH)[rows[:-1][entry] + place] ^ scramble(file.view(np.uint64))[entry]
         if file[0] != open_file:
             held, held_owner = held[:0], held_owner[:0]
@@ -154,9 +221,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = np.flatnonzero(edge)
         stop = np.append(run[1:], len(entry))[: len(run)] - 1
         run, stop = run[repeated[run]], stop[repeated[run]]
-        which = np.concatenate([entry[run], np.flatnonzero(settled)])
-        low = np.concatenate([place[run], np.zeros(settled.sum(), np.int64)]) + start[which]
-        high = np.concatenate([place[stop], count[settled] - 1]) + start[which] + LENGTH
+        which = entry[run]
+        low, high = place[run] + start[which], place[stop] + start[which] + LENGTH
         yield pa.RecordBatch.from_arrays([*batch.select(["owner", "version"]).take(pa.array(which)).columns, pa.array(low), pa.array(high)], ["owner", "version", "low", "high"])
 
 
@@ -193,7 +259,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts as empty, a null id as larger than all others.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("owner"), F.hash(text).alias("version"), text.alias("text"))
+    # few bits tell rows of one id apart, but all rows without an id share theirs
+    version = F.when(F.col(id_col).isNull(), F.xxhash64(text)).otherwise(F.hash(text).cast("long"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("owner"), version.alias("version"), text.alias("text"))
     marks = texts.select("owner", "version", F.xxhash64("text").alias("mark"))
     leads = checkpointed(marks.groupBy("mark").agg(F.min(F.struct("owner", "version")).alias("lead")))
     filed = texts.select(F.xxhash64("text").alias("mark"), "text").mapInArrow(_filed, "file long, mark long")
@@ -201,11 +269,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = shared.groupBy("mark").agg(F.collect_list("file").alias("files")).join(leads, "mark").select("lead.*", "files")
     key = ["owner", "version"]
     dealt = texts.repartition(*key)
-    bodies = dealt.join(wanted, key).select(*key, "text", "files").mapInArrow(
-        _bodies, "file long, owner long, version int, start long, count long, body binary"
+    runs = dealt.join(wanted, key).select(*key, "text", "files").mapInArrow(
+        _runs, "file long, print long, owner long, version long, start long, count long, gone boolean"
+    )
+    runs = checkpointed(runs.repartition("file").sortWithinPartitions("file", "print", "owner").mapInArrow(_settled, "owner long, version long, start long, count long, file long"))
+    listed = runs.where("file is not null").groupBy(*key).agg(F.collect_list(F.struct("file", "start", "count")).alias("runs"))
+    bodies = dealt.join(listed, key).select(*key, "text", "runs").mapInArrow(
+        _bodies, "file long, owner long, version long, start long, count long, body binary"
     )
-    spans = bodies.repartition("file").sortWithinPartitions("file", "owner").mapInArrow(_repeats, "owner long, version int, low long, high long")
-    spans = spans.groupBy(*key).agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    spans = bodies.repartition("file").sortWithinPartitions("file", "owner").mapInArrow(_repeats, "owner long, version long, low long, high long")
+    whole = runs.where("file is null").select(*key, F.col("start").alias("low"), (F.col("start") + F.col("count") + (LENGTH - 1)).alias("high"))
+    spans = spans.union(whole).groupBy(*key).agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     copies = marks.join(leads, "mark").where("owner > lead.owner").select(*key, F.lit(True).alias("copy")).distinct()
     return (
         dealt.join(spans, key, "left")
