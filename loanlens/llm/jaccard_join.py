@@ -33,7 +33,7 @@ COMMON_SHARE = 1 / 300
 COUNTED_BYTES = 4 << 20
 FAN = 1_000
 BROADCAST_ROWS = 500_000
-BITS = 4096
+LEAST_BITS, MOST_BITS = 1 << 10, 1 << 20
 
 
 def _sets(body: np.ndarray, rows: np.ndarray) -> Words:
@@ -188,21 +188,43 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def bitmap_bits(size: int) -> int:
+    """Length of a set's bitmap: a power of two, at least two bits for each shingle, within limits."""
+    return min(max(LEAST_BITS, 1 << (2 * size - 1).bit_length()), MOST_BITS) if size else LEAST_BITS
+
+
 def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set as a short bitmap in which every shingle flips one bit."""
     for batch in batches:
         for start, end, body, rows in slices(batch.column("text")):
             sets = _sets(body, rows)
-            place = (sets.hashes >> np.uint64(20)).astype(np.int64) % BITS
-            bits = [np.packbits(np.bincount(place[a:b], minlength=BITS) & 1).tobytes() for a, b in zip(sets.rows[:-1].tolist(), sets.rows[1:].tolist())]
+            place = (sets.hashes >> np.uint64(20)).astype(np.int64)
+            bits = []
+            for a, b in zip(sets.rows[:-1].tolist(), sets.rows[1:].tolist()):
+                length = bitmap_bits(b - a)
+                bits.append(np.packbits(np.bincount(place[a:b] % length, minlength=length) & 1).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("node").slice(start, end - start), pa.array(np.diff(sets.rows)), pa.array(bits, pa.binary())], ["node", "size", "bits"])
 
 
+def _folded(bitmaps: list[bytes], length: int) -> np.ndarray:
+    """Bitmaps of one length as rows of ``length`` bytes. In a shorter bitmap, places that fall together flip the same bit."""
+    rows = np.frombuffer(b"".join(bitmaps), np.uint8).reshape(len(bitmaps), -1)
+    while rows.shape[1] > length:
+        half = rows.shape[1] // 2
+        rows = rows[:, :half] ^ rows[:, half:]
+    return rows
+
+
 def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that may link: bitmaps differ in no more bits than the sets in shingles."""
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BITS // 8) for c in ("bits_a", "bits_b"))
-        apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+        a, b = batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist()
+        lengths = np.array([(len(x), len(y)) for x, y in zip(a, b)], np.int64).reshape(-1, 2)
+        apart = np.zeros(len(a), np.int64)
+        for pair in np.unique(lengths, axis=0):
+            at = np.flatnonzero((lengths == pair).all(axis=1))
+            left, right = (_folded([side[i] for i in at.tolist()], int(pair.min())) for side in (a, b))
+            apart[at] = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
         sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
         yield batch.select(["a", "b"]).filter(pa.array((100 + PERCENT) * apart <= (100 - PERCENT) * sizes))
 

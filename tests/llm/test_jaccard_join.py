@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from loanlens.llm import jaccard_join
 from loanlens.llm.components import components
 from loanlens.llm.jaccard_join import near_duplicates, without_near_copies
 
@@ -89,3 +91,16 @@ def test_long_chain_is_one_component(spark):
     links = spark.range(1, 200).selectExpr("id AS x", "id - 1 AS y").union(spark.createDataFrame([(500, 501), (501, 500), (7, 7)], "x long, y long"))
     got = {r.node: r.component for r in components(links).collect()}
     assert got == {**{i: 0 for i in range(1, 200)}, 501: 500}
+
+
+def test_bitmaps_never_rule_out_a_link():
+    """Bitmaps of different lengths differ in no more bits than the sets in shingles."""
+    rng = np.random.default_rng(9)
+    for size in (1, 200, 255, 257, 3000, 5000):
+        one = rng.integers(0, 2**63, size, dtype=np.uint64)
+        other = np.concatenate([one[: int(size * 0.9)], rng.integers(0, 2**63, size // 5, dtype=np.uint64)])
+        lengths = [jaccard_join.bitmap_bits(len(s)) for s in (one, other)]
+        bits = [np.packbits(np.bincount((s >> np.uint64(20)).astype(np.int64) % n, minlength=n) & 1).tobytes() for s, n in zip((one, other), lengths)]
+        left, right = (jaccard_join._folded([b], min(lengths) // 8) for b in bits)
+        apart = int(np.bitwise_count(left ^ right).sum())
+        assert len(np.setxor1d(one, other)) * 0.6 <= apart <= len(np.setxor1d(one, other))
