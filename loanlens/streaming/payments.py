@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from loanlens.functions.columns import as_event_time
 from loanlens.streaming.runner import run_to_end, state_partitions
 
+NEIGHBOURS = 1024  # a power of two
+
 
 def _stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
@@ -107,13 +110,17 @@ def run_payment_dedup(
     return run_to_end(unique, output_dir, checkpoint_dir, shuffle_partitions=shuffle_partitions)
 
 
-def earliest(batches: Iterable[pd.Series], n: int) -> tuple[pd.Series, int]:
-    """The ``n`` earliest times in order and the count of all, holding one batch at a time."""
+def earliest(batches: Iterable[pd.Series], n: int, each: bool = False) -> tuple[pd.Series, int | pd.Series]:
+    """The ``n`` earliest times in order and the count of all, holding one batch at a time.
+
+    With ``each``, these are the earliest times and the counts of each index label.
+    """
     kept, count = pd.Series(dtype="datetime64[ns]"), 0
     for times in batches:
-        count += len(times)
-        kept = (pd.concat([kept, times]) if len(kept) else times).sort_values().head(n).copy()
-    return kept.reset_index(drop=True), count
+        count = times.groupby(level=0).size().add(count, fill_value=0) if each else count + len(times)
+        ordered = (pd.concat([kept, times]) if len(kept) else times).sort_values()
+        kept = (ordered.groupby(level=0) if each else ordered).head(n).copy()
+    return (kept, count) if each else (kept.reset_index(drop=True), count)
 
 
 def run_late_alerts(
@@ -129,29 +136,31 @@ def run_late_alerts(
 ):
     """One alert per customer when their third payment 30+ days late arrives.
 
-    Only qualifying rows reach Python, grouped by customer within each
-    micro-batch; per-customer state holds how many were seen and whether
-    the alert fired, so an alert is raised once, across restarts too.
+    Only qualifying rows reach Python. Customers with neighbouring ids are
+    handled together, up to ``NEIGHBOURS`` at a time. The state holds how many
+    late payments of each one were seen; from the third on, the alert was
+    raised, so it is raised once, across restarts too.
     """
 
     def count_and_alert(key, batches: Iterator, state):
-        seen, alerted = state.get if state.exists else (0, False)
-        times, count = earliest((b["RECEIVED_TS"] for b in batches), nth)
-        if not alerted and seen + count >= nth:
-            alert_ts = times.iloc[nth - seen - 1]
-            state.update((nth, True))
-            yield pd.DataFrame({"SK_ID_CURR": [key[0]], "alert_ts": [alert_ts]})
-        elif not alerted:
-            state.update((seen + count, False))
+        seen = np.frombuffer(state.get[0], np.int32).copy() if state.exists else np.zeros(NEIGHBOURS, np.int32)
+        times, counts = earliest((b.set_index("SK_ID_CURR")["RECEIVED_TS"] for b in batches), nth, each=True)
+        before = seen[times.index.to_numpy() % NEIGHBOURS]
+        due = times[times.groupby(level=0).cumcount().to_numpy() == nth - 1 - before]
+        slots = counts.index.to_numpy() % NEIGHBOURS
+        seen[slots] = np.minimum(seen[slots] + counts.to_numpy(), nth)
+        state.update((seen.tobytes(),))
+        if len(due):
+            yield pd.DataFrame({"SK_ID_CURR": due.index, "alert_ts": due.to_numpy()})
 
     rows = _stream(spark, source_dir, schema, files_per_batch)
     late = rows.where(
         F.col("SK_ID_CURR").isNotNull() & ((F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")) >= late_days)
-    ).select("SK_ID_CURR", "RECEIVED_TS")
-    alerts = late.groupBy("SK_ID_CURR").applyInPandasWithState(
+    ).select(F.shiftright("SK_ID_CURR", NEIGHBOURS.bit_length() - 1).alias("neighbours"), "SK_ID_CURR", "RECEIVED_TS")
+    alerts = late.groupBy("neighbours").applyInPandasWithState(
         count_and_alert,
         outputStructType="SK_ID_CURR long, alert_ts timestamp_ntz",
-        stateStructType="seen long, alerted boolean",
+        stateStructType="seen binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -81,6 +81,26 @@ def test_earliest_times_hold_one_batch_at_a_time():
     assert (list(times), count) == ([_ts(11), _ts(12), _ts(13)], 20)
 
 
+def test_earliest_times_of_each_customer():
+    feed = [pd.Series([_ts(9), _ts(4), _ts(7)], [1, 2, 1]), pd.Series([_ts(8), _ts(1)], [1, 3])]
+    times, counts = payments.earliest(feed, 2, each=True)
+    assert list(times.items()) == [(3, _ts(1)), (2, _ts(4)), (1, _ts(7)), (1, _ts(8))]
+    assert counts.to_dict() == {1: 3, 2: 1, 3: 1}
+
+
+def test_late_alerts_take_neighbouring_customers_together(spark, scratch_dir):
+    """One state row for many customers; ids on both sides of zero and of a group's edge stay apart."""
+    customers = [-1025, -1024, -1, 0, 1, 1023, 1024]
+    out, ckpt = f"{scratch_dir}/alerts", f"{scratch_dir}/ckpt"
+    for name, days in (("a", (1, 2)), ("b", (3, 4)), ("c", (5, 6))):
+        rows = [_row(1, c, d, -90.0, -50.0, _ts(d), _ts(d, i)) for i, c in enumerate(customers) for d in days if c != 1 or d % 2]
+        source = _deliver(spark, rows, scratch_dir, name, 1_700_000_000 + 100 * days[0])
+        query = payments.run_late_alerts(spark, source, spark.createDataFrame([], SCHEMA).schema, out, ckpt)
+    found = sorted((r.SK_ID_CURR, r.alert_ts) for r in spark.read.parquet(out).collect())
+    assert found == [(c, _ts(5 if c == 1 else 3, i)) for i, c in enumerate(customers)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+
+
 def test_dedup_keeps_each_record_once(spark, scratch_dir):
     schema = spark.createDataFrame([], SCHEMA).schema
     source = _deliver(spark, ROUND_ONE, scratch_dir, "a", 1_700_000_000)
