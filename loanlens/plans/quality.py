@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import BooleanType, DatetimeType, DoubleType, FloatType, NumericType
 
 from loanlens.config import silver_rules
 from loanlens.operators.cleaning import split_required
@@ -29,35 +29,32 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 
 
 def _profile_value(df: DataFrame, name: str) -> Column:
-    """The column as exact text; NULL for NULL and NaN; -0.0 folded into 0.0."""
-    col = F.col(name)
+    """The column with NULL for NaN; text and nested values as exact text."""
+    col = F.col(f"`{name}`")
     dtype = df.schema[name].dataType
     if isinstance(dtype, (DoubleType, FloatType)):
-        return F.when(F.isnan(col), F.lit(None)).otherwise(F.when(col == 0, F.lit(0.0)).otherwise(col)).cast("string")
-    return col.cast("string")
+        return F.when(~F.isnan(col), col)
+    return col if isinstance(dtype, (NumericType, DatetimeType, BooleanType)) else col.cast("string")
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, NULL (or NaN) rows and exact distinct non-NULL values.
 
-    Rows are unpivoted into (column, value) pairs and counted per pair with
-    a map-side combined aggregate, then per column; one pass over the
-    table profiles every column, and a frequent value costs one partial
+    Each column is read and counted by itself, so a task holds the distinct
+    values of one column at a time, and a frequent value costs one partial
     row per task.
     """
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), _profile_value(df, c).alias("v")) for c in df.columns]))
-    per_value = df.select(pairs.alias("_p")).groupBy(F.col("_p.c").alias("column_name"), F.col("_p.v").alias("_v")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    found = per_value.groupBy("column_name").agg(
-        F.sum("_n").cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.count("_v").alias("distinct_count"),
-    )
-    # an empty table has no pairs; one row per column keeps it in the report
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_count")]
-    return names.join(found, "column_name", "left").select(F.lit(table_name).alias("table_name"), "column_name", *counts)
+    parts = []
+    for name in df.columns:
+        per_value = df.groupBy(_profile_value(df, name).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(per_value.agg(
+            F.lit(table_name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
+            F.count("_v").alias("distinct_count"),
+        ))
+    return _union_all(parts)
 
 
 # child table, child column, parent table, parent column
