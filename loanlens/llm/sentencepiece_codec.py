@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding by a forward pass shared between words.
 
-Texts repeat words, and words repeat beginnings. Each batch's distinct words,
-marked where a space precedes them, are sorted, which lays them out like a
-depth-first walk through their trie. The forward pass keeps one state per
+Texts repeat words, and words repeat beginnings. A word, marked where a space
+precedes it, ends where no piece goes on, so most punctuation is on its own.
+Each batch's distinct words are sorted, which lays them out like a depth-first
+walk through their trie. The forward pass keeps one state per
 character; a word takes over the states of the beginning it has in common
 with the word before it and computes the rest.
 
@@ -17,7 +18,6 @@ of equal score), for models that change nothing in the text but the marks.
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Iterator
 from os.path import commonprefix
 
@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from loanlens.llm.text import slices
+from loanlens.llm.text import slices, text_bytes
 
 MARK = "▁"
+SPACE = ord(" ")
 CACHED_WORDS = 500_000
 UNKNOWN_COSTS = 10.0
 
@@ -55,8 +56,30 @@ class PieceCodec:
         self.texts = [b"" if i in special else names[i].replace(MARK, " ").encode() for i in ids]
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
+        self.spelled = pa.array(self.texts, pa.binary())
+        self.cuts = self.between_words()
         self.apart: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+
+    def between_words(self) -> np.ndarray:
+        """For each two bytes in a row, whether a word ends between them.
+
+        That is before a space and wherever no piece holds both. Without byte
+        pieces only spaces count, since neighbouring unknown characters share an id.
+        """
+        cuts = np.zeros((256, 256), bool)
+        if self.bytes:
+            cuts[:] = True
+            joined = np.frombuffer(b"\0".join(self.texts), np.uint8)
+            inside = np.ones(len(joined) + 1, bool)
+            gaps = np.cumsum([len(text) + 1 for text in self.texts[:-1]], dtype=np.int64)
+            inside[gaps] = inside[gaps - 1] = False
+            held = np.flatnonzero(inside[1:-1])
+            cuts[joined[held], joined[held + 1]] = False
+            cuts[:, 0x80:0xC0] = False  # within a character
+        cuts[:, SPACE] = True
+        cuts[SPACE, SPACE] = False
+        return cuts
 
     def merged(self, text: str) -> list[str]:
         """Join neighbouring pieces, best score first and then leftmost, until none can be joined."""
@@ -118,14 +141,14 @@ class PieceCodec:
                 out.append(self.unknown)
         return np.array(out, "<i4").tobytes()
 
-    def learn(self, words: set[str]) -> None:
-        """Encode distinct marked words, sharing the forward pass of common beginnings."""
+    def learn(self, words: list[bytes]) -> None:
+        """Encode distinct words, sharing the forward pass of common beginnings."""
         last, totals = [""], [0.0]
         before = ""
         ids, apart = self.ids, self.apart
-        for word in sorted(words):
+        for word, key in sorted((key.decode().replace(" ", MARK), key) for key in words):
             if not self.unigram and word.startswith(MARK * 2):
-                self.words[word] = self.packed(self.merged(word))
+                self.words[key] = self.packed(self.merged(word))
                 continue
             del last[len(commonprefix((before, word))) + 1 :]
             del totals[len(last) :]
@@ -146,21 +169,48 @@ class PieceCodec:
             while end:
                 pieces.append(last[end])
                 end -= len(last[end])
-            self.words[word] = self.packed(pieces[::-1])
+            self.words[key] = self.packed(pieces[::-1])
+
+    def encode_rows(self, body: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's ids start and end."""
+        if MARK.encode() in body.tobytes():
+            plain = [body[a:b].tobytes().replace(MARK.encode(), b" ") for a, b in zip(rows[:-1].tolist(), rows[1:].tolist())]
+            body, rows = text_bytes(pa.array(plain, pa.binary()))
+        if not len(body):
+            return np.zeros(0, np.int32), np.zeros(len(rows), np.int64)
+        filled = np.diff(rows) > 0
+        marked = np.insert(body, rows[:-1][filled], SPACE)
+        rows = rows + np.concatenate([[0], np.cumsum(filled)])
+        starts = np.ones(len(marked), bool)
+        starts[1:] = self.cuts[marked[:-1], marked[1:]]
+        starts[rows[:-1][filled]] = True
+        begins = np.flatnonzero(starts)
+        offsets = np.append(begins, len(marked)).astype(np.int32)
+        numbered = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(marked)]).dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        self.learn([word for word in distinct if word not in self.words])
+        packed = list(map(self.words.__getitem__, distinct))
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        which = numbered.indices.to_numpy()
+        counts = sizes[which]
+        done = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[which] - done[:-1], counts) + np.arange(done[-1])
+        return np.frombuffer(b"".join(packed), "<i4")[places], done[np.searchsorted(begins, rows)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        marked = []
-        for text in texts:
-            words = text.split(" ") if text else []
-            if "" in words or MARK in text:
-                marked.append(re.findall(f"{MARK}+[^{MARK}]*", MARK + text.replace(" ", MARK)))
-            else:
-                marked.append([MARK + w for w in words])
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        self.learn(set().union(*marked) - self.words.keys())
-        return [b"".join(map(self.words.__getitem__, words)) for words in marked]
+        ids, bounds = self.encode_rows(*text_bytes(pa.array(texts, pa.string())))
+        return [ids[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+
+    def restores(self, ids: np.ndarray, bounds: np.ndarray, body: np.ndarray, rows: np.ndarray) -> list[bool]:
+        """Whether the ids of each text decode to it."""
+        found = self.spelled.take(pa.array(ids))
+        text = found.buffers()[2].to_pybytes() if len(found) else b""
+        ends = np.frombuffer(found.buffers()[1], np.int32)[bounds].tolist() if len(found) else [0] * len(bounds)
+        given, at = body.tobytes(), rows.tolist()
+        return [text[a + text.startswith(b" ", a, b) : b] == given[c:d] for a, b, c, d in zip(ends, ends[1:], at, at[1:])]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of some ids; the space that encoding puts first is taken away."""
@@ -193,13 +243,10 @@ def encoded(docs: DataFrame, model: str, text_col: str = "text", ids_col: str =
         pieces = codec(model)
         for batch in batches:
             for start, end, body, rows in slices(batch.column(at).cast(pa.string())):
-                texts = [body[a:b].tobytes().decode() for a, b in zip(rows[:-1].tolist(), rows[1:].tolist())]
-                packed = pieces.encode(texts)
-                bounds = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
-                flat = np.frombuffer(b"".join(packed), np.int32)
-                columns = [*batch.slice(start, end - start).columns, pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))]
+                ids, bounds = pieces.encode_rows(body, rows)
+                columns = [*batch.slice(start, end - start).columns, pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))]
                 if check:
-                    columns.append(pa.array([pieces.decode(flat[a:b]) == t for a, b, t in zip(bounds[:-1].tolist(), bounds[1:].tolist(), texts)]))
+                    columns.append(pa.array(pieces.restores(ids, bounds, body, rows)))
                 yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *new])
 
     schema = T.StructType([*docs.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType())), *([T.StructField(check, T.BooleanType())] if check else [])])

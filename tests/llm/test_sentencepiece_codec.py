@@ -79,3 +79,10 @@ def test_unigram_ids_equal_the_library(tmp_path, with_bytes):
         # runs of spaces have several best paths; the library's choice depends on rounding
         assert ids == expected or ("   " in text and score(ids) == pytest.approx(score(expected), abs=1e-9)), text
     assert same > 1_500
+
+
+def test_words_end_where_no_piece_goes_on():
+    own = PieceCodec(PATH)
+    texts = [f"an end\n{word} end" for word in ("stop", "left", "more")]
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in own.encode(texts)] == LIBRARY.encode(texts)
+    assert [word for word in own.words if b"end" in word] == [b" end"]
