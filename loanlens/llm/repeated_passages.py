@@ -2,7 +2,7 @@
 
 A byte goes if it lies in a string of 50 bytes that also starts in a document
 with a smaller id. Every such string is filed under the smallest fingerprint
-of the 16-byte strings in it, so equal strings always meet, wherever they
+of the 20-byte strings in it, so equal strings always meet, wherever they
 stand, and neighbouring strings mostly share their file. Files seen in one
 text only are dropped early.
 
@@ -27,9 +27,29 @@ from loanlens.llm.text import BASE, BYTE_VALUES, INVERSE, powers, scramble, slic
 from loanlens.session import checkpointed
 
 LENGTH = 50
-GRAM = 16
+GRAM = 20
 FILES = np.uint64(2**48)
 NO_ID = 2**63 - 1
+PIECE_BYTES = 16 << 20
+
+
+def _packed(text: pa.Array) -> pa.Array:
+    """Each text compressed by itself, for its way between machines."""
+    codec = pa.Codec("zstd")
+    return pa.array([codec.compress(t.as_buffer(), asbytes=True) for t in text.cast(pa.large_binary())], pa.binary())
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with their texts as they were, cut so that each holds about ``PIECE_BYTES`` of them."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        sizes = batch.column("size").to_numpy()
+        piece = np.cumsum(sizes) // PIECE_BYTES
+        cuts = [0, *(np.flatnonzero(piece[1:] != piece[:-1]) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            part = batch.slice(start, end - start)
+            texts = [codec.decompress(t.as_buffer(), size, asbytes=True) for t, size in zip(part.column("text"), sizes[start:end].tolist())]
+            yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.large_binary()))
 
 
 def _grams(body: np.ndarray, width: int) -> np.ndarray:
@@ -108,7 +128,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out at random, as nothing needs to be compared with them.
     """
     known: dict[int, int] = {}
-    for batch in batches:
+    for batch in _unpacked(batches):
         for first, end, body, rows in slices(batch.column("text")):
             owner, key, start, count = files(body, rows)
             part = batch.slice(first, end - first)
@@ -128,6 +148,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 gone[i] = least < own
                 if own < least:
                     known[one] = own
+            # neighbouring runs that are gone travel as one
+            joined = np.zeros(len(at), bool)
+            joined[1:] = gone[1:] & gone[:-1] & (who[1:] == who[:-1]) & (low[1:] == low[:-1] + size[:-1])
+            first_of = np.flatnonzero(~joined)
+            size = np.add.reduceat(size, first_of) if len(at) else size
+            at, low, who, print_, gone = at[first_of], low[first_of], who[first_of], print_[first_of], gone[first_of]
             file = np.where(gone, (low * 7919 + versions[who]) % int(FILES), key[at])
             columns = [file, np.where(gone, 0, print_), owners[who], versions[who], low - rows[who], size, gone]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["file", "print", "owner", "version", "start", "count", "gone"])
@@ -178,7 +204,7 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each listed run."""
-    for batch in batches:
+    for batch in _unpacked(batches):
         body, rows = text_bytes(batch.column("text"))
         runs = batch.column("runs")
         which = np.repeat(np.arange(batch.num_rows), pc.list_value_length(runs).to_numpy())
@@ -227,7 +253,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _unpacked(batches):
         body, rows = text_bytes(batch.column("text"))
         out: dict[str, list] = {"n_bytes": [], "removed": [], "kept": []}
         for i, (spans, copy) in enumerate(zip(batch.column("spans").to_pylist(), batch.column("copy").to_pylist())):
@@ -268,23 +294,27 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = filed.repartition("file").sortWithinPartitions("file", "mark").mapInArrow(_shared, "file long, mark long")
     wanted = shared.groupBy("mark").agg(F.collect_list("file").alias("files")).join(leads, "mark").select("lead.*", "files")
     key = ["owner", "version"]
-    dealt = texts.repartition(*key)
-    runs = dealt.join(wanted, key).select(*key, "text", "files").mapInArrow(
+    dealt = texts.select(*key, F.octet_length("text").alias("size"), F.arrow_udf(_packed, "binary")("text").alias("text")).repartition(*key)
+    runs = dealt.join(wanted, key).select(*key, "size", "text", "files").mapInArrow(
         _runs, "file long, print long, owner long, version long, start long, count long, gone boolean"
     )
-    runs = checkpointed(runs.repartition("file").sortWithinPartitions("file", "print", "owner").mapInArrow(_settled, "owner long, version long, start long, count long, file long"))
-    listed = runs.where("file is not null").groupBy(*key).agg(F.collect_list(F.struct("file", "start", "count")).alias("runs"))
-    bodies = dealt.join(listed, key).select(*key, "text", "runs").mapInArrow(
+    runs = runs.repartition("file").sortWithinPartitions("file", "print", "owner").mapInArrow(_settled, "owner long, version long, start long, count long, file long")
+    # all in one job, so that the texts travel once and serve all three steps that read them
+    listed = dealt.join(runs.groupBy(*key).agg(F.collect_list(F.struct("file", "start", "count")).alias("runs")), key, "left")
+    bodies = listed.select(*key, "size", "text", F.filter("runs", lambda run: run.file.isNotNull()).alias("runs")).where("size(runs) > 0").mapInArrow(
         _bodies, "file long, owner long, version long, start long, count long, body binary"
     )
     spans = bodies.repartition("file").sortWithinPartitions("file", "owner").mapInArrow(_repeats, "owner long, version long, low long, high long")
-    whole = runs.where("file is null").select(*key, F.col("start").alias("low"), (F.col("start") + F.col("count") + (LENGTH - 1)).alias("high"))
-    spans = spans.union(whole).groupBy(*key).agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    spans = spans.groupBy(*key).agg(F.collect_list(F.struct("low", "high")).alias("compared"))
+    whole = F.transform(
+        F.filter("runs", lambda run: run.file.isNull()), lambda run: F.struct(run.start.alias("low"), (run.start + run["count"] + (LENGTH - 1)).alias("high"))
+    )
     copies = marks.join(leads, "mark").where("owner > lead.owner").select(*key, F.lit(True).alias("copy")).distinct()
     return (
-        dealt.join(spans, key, "left")
+        listed.join(spans, key, "left")
         .join(copies, key, "left")
-        .select(F.when(F.col("owner") != NO_ID, F.col("owner")).alias("doc_id"), "text", "spans", F.coalesce("copy", F.lit(False)).alias("copy"))
+        .withColumn("spans", F.concat(F.coalesce(whole, F.array()), F.coalesce("compared", F.array())))
+        .select(F.when(F.col("owner") != NO_ID, F.col("owner")).alias("doc_id"), "size", "text", "spans", F.coalesce("copy", F.lit(False)).alias("copy"))
         .mapInArrow(_cleaned, "doc_id long, n_bytes long, removed array<array<long>>, kept binary")
     )
 

@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from loanlens.llm.repeated_passages import repeat_digest
+from loanlens.llm.repeated_passages import repeat_digest, without_repeats
 
 
 def brute(rows):
@@ -49,3 +49,16 @@ def test_removed_bytes_match_direct_search(spark):
         assert sorted((tuple(r) for r in repeat_digest(docs).collect()), key=str) == brute(rows)
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert repeat_digest(docs.limit(0)).count() == 0
+
+
+def test_texts_are_dealt_out_once(spark):
+    docs = spark.createDataFrame(documents(1), "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = without_repeats(docs)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    dealt = [line for line in plan if "Exchange hashpartitioning(owner" in line and "REPARTITION_BY_COL" in line]
+    readers = [step for step in ("_runs(", "_bodies(", "_cleaned(") if any(step in line for line in plan)]
+    assert len(readers) == 3
+    assert sum("ReusedExchange" not in line for line in dealt) == 1
