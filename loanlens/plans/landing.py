@@ -119,7 +119,8 @@ def _without_later_loads(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     found = loads.agg(F.count_distinct("ingestion_timestamp").alias("loads"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count_distinct("source_file").alias("files"), F.count("*").alias("pairs")).first()
     if found["pairs"] > found["files"]:
         first = loads.groupBy("source_file").agg(F.min("ingestion_timestamp").alias("ingestion_timestamp"))
-        table.replace(before.join(first, ["source_file", "ingestion_timestamp"], "left_semi").select(*before.columns))
+        # one short row per file is sent to the rows; dealt out by file, all rows of a large one would meet in one task
+        table.replace(before.join(F.broadcast(first), ["source_file", "ingestion_timestamp"], "left_semi").select(*before.columns))
     return table.read().agg(
         F.lit(spec.source_name).alias("source"), F.lit(found["loads"]).cast("bigint").alias("loads_found"), F.lit(found["rows"]).cast("bigint").alias("rows_before"), F.count("*").alias("rows_after")
     )

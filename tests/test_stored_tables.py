@@ -108,6 +108,23 @@ def test_only_the_first_load_of_a_file_stays(spark, feed, monkeypatch):
     assert [tuple(r) for r in landing.double_load_repair(spark, manifest, "", "").collect()] == [("bureau", 1, 2, 2)]
 
 
+def test_a_large_file_is_repaired_by_many_tasks(spark, feed, monkeypatch):
+    _, manifest, bronze = feed
+    monkeypatch.setattr(landing, "rebuild_marts", lambda *a: None)
+    for day in (1, 2):
+        load = spark.range(0, 400, 1, 4).selectExpr("id", "'bureau.csv' source_file", f"TIMESTAMP'2024-01-0{day} 00:00:00' ingestion_timestamp")
+        bronze.append(load)
+    # as if the table were too large for Spark to send a side of the join around by itself
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))
+    try:
+        assert [tuple(r) for r in landing.double_load_repair(spark, manifest, "", "").collect()] == [("bureau", 2, 800, 400)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert bronze.read().where("id is not null").select(F.input_file_name()).distinct().count() > 1
+
+
 def test_compaction_keeps_rows_and_deliveries(spark, feed):
     path, manifest, bronze = feed
     for i in range(4):
